@@ -3,13 +3,11 @@
 import pytest
 
 from compare import diff, duck, rows_of_duck, rows_of_spark
-from wxrollup.plans import daily
+from wxrollup.plans import climate, daily, quality
 
-CASES = [
-    (daily, "daily_report"), (daily, "daily_summary"), (daily, "hourly_readings"),
-    (daily, "single_day_summary"), (daily, "target_day_filter"), (daily, "response_validation"),
-    (daily, "payload_decode"), (daily, "refetch_resolution"),
-]
+MODULES = [daily, climate, quality]
+CASES = [(m, n[:-4].lower()) for m in MODULES for n in sorted(dir(m))
+         if n.endswith("_SQL") and callable(getattr(m, n[:-4].lower(), None))]
 
 
 @pytest.fixture(scope="module")
