@@ -48,3 +48,14 @@ def local_date(instant: Column, zone: Column) -> Column:
     """
     shifted = F.unix_micros(F.from_utc_timestamp(instant, zone))
     return F.date_from_unix_date(F.floor(shifted / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
+def checked_zone(zone: str = "timezone", flag: str = "zone_ok") -> Column:
+    """The zone when valid, else ``UTC``: safe to pass to zone conversions,
+    which fail on unknown names even in rows a later ``when`` discards.
+
+    Compute with it before filtering on ``flag``: after such a filter the
+    optimizer may fold the guard away and push derived predicates below
+    the validity join.
+    """
+    return F.when(F.col(flag), F.col(zone)).otherwise(F.lit("UTC"))
