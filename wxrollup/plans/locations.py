@@ -5,6 +5,7 @@ import datetime as dt
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from wxrollup.functions.urls import DEFAULT_BASE_URL, request_url
 from wxrollup.functions.zones import checked_zone, local_date, with_zone_validity, zone_names
@@ -96,7 +97,7 @@ SELECT location_id, len(r) = 0 AS valid, r AS reasons FROM (
 
 # --------------------------------------------------------------------------- city_label_conflicts
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def city_label(city: pd.Series) -> pd.Series:
     """City label for matching: outer white space removed, NFC-normalised, lower-cased."""
     s = city.str.strip().str.normalize("NFC").str.lower()

@@ -29,12 +29,9 @@ def _bad_elements(path: str) -> str:
             f"('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'))), false))")
 
 
-#: Distinct replies with their acceptance reason (null when accepted).
-CLASSIFIED_REPLIES_CTE = f"""
-replies AS (
-  SELECT DISTINCT ON (response_id) response_id, location_id, obs_date, status, body, error, fetched_at
-  FROM api_responses
-),
+#: Decoding and acceptance reason of the rows of a ``replies`` CTE
+#: (columns status and body, among others).
+CLASSIFY_CTE = f"""
 decoded AS (
   SELECT *, CASE WHEN status = 200 AND body IS NOT NULL AND json_valid(body) THEN body::JSON END AS j
   FROM replies
@@ -53,6 +50,24 @@ classified AS (
   FROM decoded
 )"""
 
+#: Distinct replies with their acceptance reason (null when accepted).
+CLASSIFIED_REPLIES_CTE = """
+replies AS (
+  SELECT DISTINCT ON (response_id) response_id, location_id, obs_date, status, body, error, fetched_at
+  FROM api_responses
+),""" + CLASSIFY_CTE
+
+#: Latest landed document per path, as replies (status 200, content as body).
+LANDED_PATTERN_SQL = "(^|/)landing/location_id=([0-9]+)/weather_date-([0-9]{4}-[0-9]{2}-[0-9]{2})[.]json$"
+LANDED_REPLIES_CTE = f"""
+replies AS (
+  SELECT path, TRY_CAST(regexp_extract(path, '{LANDED_PATTERN_SQL}', 2) AS BIGINT) AS location_id,
+         try_strptime(regexp_extract(path, '{LANDED_PATTERN_SQL}', 3), '%Y-%m-%d')::DATE AS obs_date,
+         200 AS status, content AS body
+  FROM landed_files WHERE regexp_matches(path, '{LANDED_PATTERN_SQL}')
+  QUALIFY row_number() OVER (PARTITION BY path ORDER BY landed_at DESC) = 1
+),""" + CLASSIFY_CTE
+
 #: The chosen document per location-day, with its series as DOUBLE[].
 CHOSEN_DOCUMENTS_CTE = CLASSIFIED_REPLIES_CTE + """,
 docs AS (
