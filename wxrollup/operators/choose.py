@@ -32,14 +32,22 @@ def latest_per_key(df: DataFrame, payload: Sequence[str], keys: Sequence[str] =
     return agg.select(*keys, *[F.col(f"__w.{c}").alias(c) for c in fields])
 
 
-def chosen(classified: DataFrame, payload: Sequence[str]) -> DataFrame:
+def chosen(classified: DataFrame, payload: Sequence[str], keys: Sequence[str] = DAY_KEYS) -> DataFrame:
     """The chosen document of every location-day with an accepted reply.
 
     ``classified`` is the output of :func:`wxrollup.operators.validate.classify`
     (or derived from it, e.g. with per-document statistics already computed,
     which keeps the shuffled rows small).
+
+    Acceptance is applied inside the aggregate (``max`` over a struct that
+    is null for rejected replies) rather than as a filter before it: a
+    filter on ``reason`` would be pushed below the projection that decodes
+    the body, and the decoder would then run twice per reply.
     """
-    return latest_per_key(classified.where(F.col("reason").isNull()), payload)
+    fields = ["fetched_at", "response_id"] + [c for c in payload if c not in ("fetched_at", "response_id")]
+    pick = F.when(F.col("reason").isNull(), F.struct(*fields))
+    agg = classified.groupBy(*keys).agg(F.max(pick).alias("__w")).where(F.col("__w").isNotNull())
+    return agg.select(*keys, *[F.col(f"__w.{c}").alias(c) for c in fields])
 
 
 def distinct_replies(df: DataFrame, columns: Sequence[str]) -> DataFrame:

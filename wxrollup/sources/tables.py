@@ -31,9 +31,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin repartitions a scan that has fewer splits than the cluster
+    has task slots.
+
+    Reply bodies are decoded right after the scan, and that is the costly
+    part of most jobs; a file with few row groups would otherwise be decoded
+    by few tasks. A scan that already has enough splits (any large input)
+    is returned as it is, so no shuffle is added at scale.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of API replies: one row per fetch (copies share response_id)."""
-    return read_table(spark, data_dir, "api_responses")
+    return spread(read_table(spark, data_dir, "api_responses"))
 
 
 def locations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +58,7 @@ def locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files written to the landing folder, one row per landing."""
-    return read_table(spark, data_dir, "landed_files")
+    return spread(read_table(spark, data_dir, "landed_files"))
 
 
 def report_history(spark: SparkSession, data_dir: str) -> DataFrame:
