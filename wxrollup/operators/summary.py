@@ -13,7 +13,7 @@ from wxrollup.functions.numeric import micros, ratio_rounded, round_exact
 from wxrollup.functions.text import (
     PRECIPITATION_UNIT, TEMPERATURE_UNIT, report_date, with_unit,
 )
-from wxrollup.schemas import METRICS, REPORT_COLUMNS
+from wxrollup.schemas import METRICS
 
 #: Per-document statistics carried from the decode stage to the choice.
 STATS = ["t_max", "t_min", "t_sum", "t_n", "p_sum", "p_n", "n_t", "n_p"]
@@ -67,8 +67,11 @@ def with_city(daily: DataFrame, locations: DataFrame) -> DataFrame:
     return daily.join(reg, "location_id", "left")
 
 
-def format_report(daily: DataFrame) -> DataFrame:
-    """Typed daily rows -> the seven report strings (``Date``, ``City``, metrics with units)."""
+def format_report(daily: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed daily rows -> the seven report strings (``Date``, ``City``, metrics with units).
+
+    ``keep`` names columns of ``daily`` to carry in front of them.
+    """
     units = {
         "Max_temperature": TEMPERATURE_UNIT, "Min_temperature": TEMPERATURE_UNIT,
         "Avg_temperature": TEMPERATURE_UNIT, "Total_precipitation": PRECIPITATION_UNIT,
@@ -76,6 +79,4 @@ def format_report(daily: DataFrame) -> DataFrame:
     }
     cols = [report_date(F.col("obs_date")).alias("Date"), F.col("city").alias("City")]
     cols += [with_unit(F.col(m), units[m]).alias(m) for m in METRICS]
-    out = daily.select(*cols)
-    assert out.columns == REPORT_COLUMNS
-    return out
+    return daily.select(*keep, *cols)
