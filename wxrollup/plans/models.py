@@ -20,6 +20,7 @@ from wxrollup.operators.readings import readings_with_time
 from wxrollup.sources import tables
 
 N_CLUSTERS = 4
+N_INITS = 5
 SEED = 7
 TEST_FRACTION = 0.2
 MIN_PATTERN_READINGS = 5
@@ -70,14 +71,25 @@ def climate_profiles(daily: DataFrame) -> DataFrame:
 
 
 def cluster_climates(profiles: DataFrame, k: int = N_CLUSTERS, seed: int = SEED) -> DataFrame:
-    """k-means (Spark ML, iterative and distributed) on the standardised profiles."""
-    features = [c for c in profiles.columns if c != "location_id"]
-    model = Pipeline(stages=[
-        VectorAssembler(inputCols=features, outputCol="raw"),
+    """k-means (Spark ML, iterative and distributed) on the standardised profiles.
+
+    Precipitation totals are heavy-tailed, so they enter as ``log1p`` of the
+    monthly total; every feature is then scaled to unit variance. k-means
+    is started from ``N_INITS`` seeds and the fit with the lowest cost is
+    kept. Returns the profiles with a ``cluster`` column.
+    """
+    temps = [c for c in profiles.columns if c.startswith("t")]
+    rains = [c for c in profiles.columns if c.startswith("p")]
+    logged = profiles.select("*", *[F.log1p(F.greatest(F.col(c), F.lit(0.0))).alias(f"log_{c}") for c in rains])
+    prep = Pipeline(stages=[
+        VectorAssembler(inputCols=temps + [f"log_{c}" for c in rains], outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-        KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", maxIter=50),
-    ]).fit(profiles)
-    return model.transform(profiles)
+    ]).fit(logged)
+    features = prep.transform(logged)
+    fits = [KMeans(k=k, seed=seed + i, featuresCol="features", predictionCol="cluster", maxIter=50).fit(features)
+            for i in range(N_INITS)]
+    best = min(fits, key=lambda m: m.summary.trainingCost)
+    return best.transform(features).select(*profiles.columns, "cluster")
 
 
 def climate_clusters(spark: SparkSession, data_dir: str, k: int = N_CLUSTERS) -> DataFrame:
