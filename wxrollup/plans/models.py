@@ -41,11 +41,26 @@ def _time_split(df: DataFrame, date: str = "obs_date") -> tuple[DataFrame, DataF
     The cut is a single approximate quantile of the day numbers (one
     number comes back to the driver).
     """
-    cut = df.select(F.unix_date(date).cast("double").alias("d")).approxQuantile("d", [1 - TEST_FRACTION], 0.001)[0]
-    is_test = F.unix_date(date) > F.lit(cut)
+    cuts = df.select(F.unix_date(date).cast("double").alias("d")).approxQuantile("d", [1 - TEST_FRACTION], 0.001)
+    if not cuts:
+        return df.limit(0), df.limit(0), F.lit(False)
+    is_test = F.unix_date(date) > F.lit(cuts[0])
     return df.where(~is_test), df.where(is_test), is_test
 
 
+def _fit_or_none(pipeline: Pipeline, train: DataFrame):
+    """The fitted pipeline, or None when there is nothing (or one class only) to learn from."""
+    if train.isEmpty():
+        return None
+    return pipeline.fit(train)
+
+
+def _scored(model, test: DataFrame, extra: dict) -> DataFrame:
+    if model is not None:
+        return model.transform(test)
+    return test.select("*", *[F.lit(None).cast(t).alias(c) for c, t in extra.items()])
+
+
 # --------------------------------------------------------------------------- climate_clusters
 
 def climate_profiles(daily: DataFrame) -> DataFrame:
@@ -156,12 +171,12 @@ def next_day_temperature_forecast(spark: SparkSession, data_dir: str) -> DataFra
     feats = next_day_features(_daily(spark, data_dir), tables.locations(spark, data_dir))
     rows = _complete(feats, FORECAST_FEATURES + ["next_avg_temperature"])
     train, test, _ = _time_split(rows)
-    model = Pipeline(stages=[
+    model = _fit_or_none(Pipeline(stages=[
         VectorAssembler(inputCols=FORECAST_FEATURES, outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="next_avg_temperature",
                          predictionCol="prediction", regParam=0.01),
-    ]).fit(train)
-    p = model.transform(test)
+    ]), train)
+    p = _scored(model, test, {"prediction": "double"})
     return p.select("location_id", "obs_date",
                     F.round("prediction", 2).alias("predicted_avg_temperature"),
                     F.col("next_avg_temperature").alias("actual_avg_temperature"),
@@ -186,14 +201,16 @@ def rain_day_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
                  .withColumn("label", (F.col("next_total_precipitation") > 0).cast("double"))
     rows = _complete(feats, RAIN_FEATURES + ["label"])
     train, test, _ = _time_split(rows)
-    model = Pipeline(stages=[
+    model = _fit_or_none(Pipeline(stages=[
         VectorAssembler(inputCols=RAIN_FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=100),
-    ]).fit(train)
-    p = model.transform(test)
+    ]), train)
+    p = _scored(model, test, {"p_wet": "double", "prediction": "double"})
+    if model is not None:
+        p = p.withColumn("p_wet", vector_to_array("probability")[1])
     return p.select("location_id", "obs_date",
-                    F.round(vector_to_array("probability")[1], 4).alias("wet_probability"),
+                    F.round("p_wet", 4).alias("wet_probability"),
                     (F.col("prediction") == 1.0).alias("predicted_wet"),
                     (F.col("label") == 1.0).alias("actual_wet"))
 
