@@ -80,6 +80,17 @@ def body_reason(body: Column, decoded: Column) -> Column:
             .otherwise(_exact_reason(body)))
 
 
+def _with_decoded(df: DataFrame, decoded: Column) -> DataFrame:
+    """Adds the decoded body as column ``__d``, evaluated exactly once per row.
+
+    The decoder sits in a one-element ``inline`` (a Generate): a filter on
+    anything derived from it stays above the Generate, so Catalyst can
+    neither evaluate the decoder a second time inside a pushed-down filter
+    nor move it below a repartition that spreads the work over more tasks.
+    """
+    return df.select("*", F.inline(F.array(F.struct(decoded.alias("__d")))))
+
+
 def decode_body(df: DataFrame, body: str = "body", with_time: bool = False) -> DataFrame:
     """Adds ``body_reason``, ``temperature_2m`` and ``precipitation`` (array<double>)
     and, when ``with_time``, ``time_json`` (the raw JSON text of ``hourly.time``).
@@ -87,7 +98,7 @@ def decode_body(df: DataFrame, body: str = "body", with_time: bool = False) -> D
     The arrays are null unless ``body_reason`` is null. Drops nothing.
     """
     d = _decoded(F.col(body), with_time)
-    out = df.withColumn("__d", d).withColumn("body_reason", body_reason(F.col(body), F.col("__d")))
+    out = _with_decoded(df, d).withColumn("body_reason", body_reason(F.col(body), F.col("__d")))
     ok = F.col("body_reason").isNull()
     out = (out.withColumn("temperature_2m", F.when(ok, F.col("__d.hourly.temperature_2m")))
               .withColumn("precipitation", F.when(ok, F.col("__d.hourly.precipitation"))))
@@ -105,7 +116,7 @@ def classify(responses: DataFrame, with_time: bool = False) -> DataFrame:
     status_ok = F.coalesce(F.col("status") == 200, F.lit(False))
     body = F.when(status_ok, F.col("body"))
     d = _decoded(body, with_time)
-    out = responses.withColumn("__d", d)
+    out = _with_decoded(responses, d)
     reason = F.when(~status_ok, F.lit(BAD_STATUS)).otherwise(body_reason(F.col("body"), F.col("__d")))
     out = out.withColumn("reason", reason)
     ok = F.col("reason").isNull()

@@ -316,13 +316,18 @@ def approx_locations_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the summary changed from the first usable reply to the chosen one.
 
-    The five metrics are computed per reply in the decode stage; the
-    aggregate keeps only the earliest and latest per location-day.
+    The five metrics are computed per reply in the decode stage. Copies are
+    removed by response_id on small rows, then one keyed aggregate keeps the
+    count and the earliest and latest accepted reply per location-day.
+    Acceptance is applied inside the aggregates, so no filter is pushed
+    below the decoder.
     """
-    c = with_document_stats(_classified(spark, data_dir)).where(F.col("reason").isNull())
-    c = c.select(*DAY_KEYS, "fetched_at", "response_id", *metrics_from_stats())
-    m = F.struct("fetched_at", "response_id", *METRICS)
-    g = c.groupBy(*DAY_KEYS).agg(F.countDistinct("response_id").alias("n_accepted"),
+    c = with_document_stats(_classified(spark, data_dir))
+    ok = F.col("reason").isNull()
+    c = c.select(*DAY_KEYS, "fetched_at", "response_id", ok.alias("ok"), *metrics_from_stats())
+    d = distinct_replies(c, c.columns)
+    m = F.when(F.col("ok"), F.struct("fetched_at", "response_id", *METRICS))
+    g = d.groupBy(*DAY_KEYS).agg(F.count(F.when(F.col("ok"), 1)).alias("n_accepted"),
                                  F.min(m).alias("f"), F.max(m).alias("l"))
     g = g.where(F.col("n_accepted") >= 2)
 
