@@ -91,6 +91,22 @@ def _with_decoded(df: DataFrame, decoded: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(decoded.alias("__d")))))
 
 
+def _outcome(df: DataFrame, reason: Column, reason_name: str, with_time: bool) -> DataFrame:
+    """The input columns, the reason and, when accepted, the series.
+
+    ``reason`` is computed in a projection of its own and the series refer
+    to it by name, so it is evaluated once per row.
+    """
+    cols = [c for c in df.columns if c != "__d"]
+    staged = df.select(*cols, "__d", reason.alias(reason_name))
+    ok = F.col(reason_name).isNull()
+    series = [F.when(ok, F.col("__d.hourly.temperature_2m")).alias("temperature_2m"),
+              F.when(ok, F.col("__d.hourly.precipitation")).alias("precipitation")]
+    if with_time:
+        series.append(F.when(ok, F.col("__d.hourly.time")).alias("time_json"))
+    return staged.select(*cols, reason_name, *series)
+
+
 def decode_body(df: DataFrame, body: str = "body", with_time: bool = False) -> DataFrame:
     """Adds ``body_reason``, ``temperature_2m`` and ``precipitation`` (array<double>)
     and, when ``with_time``, ``time_json`` (the raw JSON text of ``hourly.time``).
@@ -98,13 +114,8 @@ def decode_body(df: DataFrame, body: str = "body", with_time: bool = False) -> D
     The arrays are null unless ``body_reason`` is null. Drops nothing.
     """
     d = _decoded(F.col(body), with_time)
-    out = _with_decoded(df, d).withColumn("body_reason", body_reason(F.col(body), F.col("__d")))
-    ok = F.col("body_reason").isNull()
-    out = (out.withColumn("temperature_2m", F.when(ok, F.col("__d.hourly.temperature_2m")))
-              .withColumn("precipitation", F.when(ok, F.col("__d.hourly.precipitation"))))
-    if with_time:
-        out = out.withColumn("time_json", F.when(ok, F.col("__d.hourly.time")))
-    return out.drop("__d")
+    staged = _with_decoded(df, d)
+    return _outcome(staged, body_reason(F.col(body), F.col("__d")), "body_reason", with_time)
 
 
 def classify(responses: DataFrame, with_time: bool = False) -> DataFrame:
@@ -114,17 +125,10 @@ def classify(responses: DataFrame, with_time: bool = False) -> DataFrame:
     Runs in the scan's stage; no shuffle.
     """
     status_ok = F.coalesce(F.col("status") == 200, F.lit(False))
-    body = F.when(status_ok, F.col("body"))
-    d = _decoded(body, with_time)
-    out = _with_decoded(responses, d)
+    d = _decoded(F.when(status_ok, F.col("body")), with_time)
+    staged = _with_decoded(responses, d)
     reason = F.when(~status_ok, F.lit(BAD_STATUS)).otherwise(body_reason(F.col("body"), F.col("__d")))
-    out = out.withColumn("reason", reason)
-    ok = F.col("reason").isNull()
-    out = (out.withColumn("temperature_2m", F.when(ok, F.col("__d.hourly.temperature_2m")))
-              .withColumn("precipitation", F.when(ok, F.col("__d.hourly.precipitation"))))
-    if with_time:
-        out = out.withColumn("time_json", F.when(ok, F.col("__d.hourly.time")))
-    return out.drop("__d")
+    return _outcome(staged, reason, "reason", with_time)
 
 
 def accepted_flag() -> Column:

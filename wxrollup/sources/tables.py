@@ -31,24 +31,34 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin repartitions a scan that has fewer splits than the cluster
-    has task slots.
+def _input_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path``, from file-system metadata only."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getContentSummary(hpath).getLength()
+
+
+def spread(df: DataFrame, path: str) -> DataFrame:
+    """Round-robin repartitions a scan too small to give every task slot a split.
 
     Reply bodies are decoded right after the scan, and that is the costly
-    part of most jobs; a file with few row groups would otherwise be decoded
-    by few tasks. A scan that already has enough splits (any large input)
-    is returned as it is, so no shuffle is added at scale.
+    part of most jobs; a small file (or one with few row groups) would
+    otherwise be decoded by one or two tasks. Inputs of at least one
+    maximum split per task slot are returned as they are, so no shuffle is
+    added at scale.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
+    spark = df.sparkSession
+    slots = spark.sparkContext.defaultParallelism
+    split = int(spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728").rstrip("bB") or 134217728)
+    if _input_bytes(spark, path) < slots * split:
         return df.repartition(slots)
     return df
 
 
 def responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of API replies: one row per fetch (copies share response_id)."""
-    return spread(read_table(spark, data_dir, "api_responses"))
+    return spread(read_table(spark, data_dir, "api_responses"), table_path(data_dir, "api_responses"))
 
 
 def locations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +68,7 @@ def locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files written to the landing folder, one row per landing."""
-    return spread(read_table(spark, data_dir, "landed_files"))
+    return spread(read_table(spark, data_dir, "landed_files"), table_path(data_dir, "landed_files"))
 
 
 def report_history(spark: SparkSession, data_dir: str) -> DataFrame:
