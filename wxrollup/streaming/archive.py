@@ -57,7 +57,8 @@ def upsert_daily(replies: DataFrame, changes: str, checkpoint: str) -> None:
 
 
 def current_daily(spark: SparkSession, changes: str, locations: DataFrame) -> DataFrame:
-    """The keyed daily summary table: the latest change per location-day, with city."""
+    """The keyed daily summary table, merged on read: for each location-day the
+    row of the latest batch that changed it, with the city."""
     log = spark.read.parquet(changes)
     current = latest_per_key(log, ["response_id", "fetched_at"] + STATS, keys=DAY_KEYS,
                              order=("batch_id",))
