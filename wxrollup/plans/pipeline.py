@@ -16,10 +16,22 @@ from wxrollup.operators.summary import format_report, metrics_from_stats, with_c
 from wxrollup.operators.validate import classify
 from wxrollup.sources.archive import read_archive, write_archive
 from wxrollup.sources.csv_reports import export_csv, scan_export_lines
+from wxrollup.sources.fetch import Transport, fetch
 from wxrollup.sources.history import append_history, split_loads
 from wxrollup.sources.landing import read_landing, write_landing
 
 
+def extract(spark: SparkSession, requests: DataFrame, archive_dir: str, transport: Transport | None = None,
+            partitions: int | None = None) -> DataFrame:
+    """Fetches every request once and archives the replies by obs_date.
+
+    Returns the archive read back: downstream work replays what was
+    received instead of fetching again on a retried task.
+    """
+    write_archive(fetch(requests, transport, partitions=partitions), archive_dir)
+    return read_archive(spark, archive_dir)
+
+
 def run_batch(spark: SparkSession, responses: DataFrame, locations: DataFrame, history_table: str,
               out_dir: str, start: dt.date, end: dt.date, skip_existing: bool = False) -> DataFrame:
     """Extract, transform and load for the days [start, end].
