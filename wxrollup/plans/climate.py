@@ -19,7 +19,7 @@ from wxrollup.operators.documents import (
 from wxrollup.operators.readings import readings_with_time
 from wxrollup.operators.runs import consecutive_runs, day_number, global_top_k, rank_within
 from wxrollup.plans.sql import CHOSEN_DOCUMENTS_CTE, DAILY_CTE, micros as sql_micros, rounded
-from wxrollup.sources import tables
+from wxrollup.sources import scratch, tables
 
 HEAT_THRESHOLD = 35.0
 HEAT_MIN_DAYS = 3
@@ -125,9 +125,14 @@ SELECT * FROM (
 # --------------------------------------------------------------------------- wettest_locations_top10
 
 def wettest_locations_top10(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten locations with the largest exact precipitation total (ties kept)."""
+    """The ten locations with the largest exact precipitation total (ties kept).
+
+    The per-location totals (one row per location) are checkpointed, since
+    the top-k reads them twice.
+    """
     d = _daily(spark, data_dir)
-    totals = d.groupBy("location_id").agg(sum_exact(F.col("Total_precipitation")).alias("total_precipitation"))
+    totals = scratch.materialize(
+        d.groupBy("location_id").agg(sum_exact(F.col("Total_precipitation")).alias("total_precipitation")))
     top = global_top_k(totals, "total_precipitation", 10)
     city = tables.locations(spark, data_dir).select("location_id", "city")
     return top.join(city, "location_id", "left").select("location_id", "city", "total_precipitation", "rank")

@@ -156,11 +156,21 @@ FROM (SELECT *, CAST(unnest(generate_series(DATE '{REQUEST_START}', DATE '{REQUE
 
 def refetch_requests(spark: SparkSession, data_dir: str, start: dt.date = BACKFILL_START,
                      end: dt.date = BACKFILL_END, base: str = DEFAULT_BASE_URL) -> DataFrame:
-    """Request URLs for every day a valid location still lacks a usable reply."""
+    """Request URLs for every day a valid location still lacks a usable reply.
+
+    The replies are reduced to one set of covered days per location; the
+    missing days are the calendar minus that set, joined to the requestable
+    registry for the URL parts.
+    """
+    from wxrollup.plans.quality import accepted_days_per_location
     r = tables.responses(spark, data_dir).where(F.col("obs_date").between(F.lit(start), F.lit(end)))
-    have = classify(r).where(F.col("reason").isNull()).select(*DAY_KEYS).distinct()
-    active = tables.locations(spark, data_dir).join(have.select("location_id").distinct(), "location_id", "left_semi")
-    return plan_requests(active, start, end, base).join(have, DAY_KEYS, "left_anti")
+    have = accepted_days_per_location(classify(r), start, end)
+    missing = have.select("location_id", F.explode(
+        F.array_except(F.sequence(F.lit(start), F.lit(end)), F.col("days"))).alias("obs_date"))
+    locs = requestable(tables.locations(spark, data_dir)).select("location_id", "latitude", "longitude", "timezone")
+    j = missing.join(locs, "location_id")
+    return j.select("location_id", "obs_date", request_url(
+        base, F.col("latitude"), F.col("longitude"), F.col("obs_date"), F.col("timezone")).alias("url"))
 
 
 REFETCH_REQUESTS_SQL = "WITH " + CLASSIFIED_REPLIES_CTE + f""",

@@ -221,8 +221,10 @@ def reading_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores hourly readings against the location's learned pattern for that
     month and local hour: z = (reading - pattern mean) / pattern std-dev.
 
-    The pattern is a keyed aggregate over all readings (partial aggregation
-    before the shuffle), joined back on (location, month, hour). Readings
+    The pattern statistics are window aggregates over (location, month,
+    local hour): one document per location-day means such a group holds at
+    most a month of readings for one hour, whatever the fetch volume, and
+    the readings are scored in the same pass. Readings
     without a usable local time, or whose pattern has fewer than
     ``MIN_PATTERN_READINGS`` readings or no spread, get no score.
     Columns: location_id, obs_date, pos, temperature_2m, expected, z_score.
@@ -231,10 +233,9 @@ def reading_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     r = r.where(F.col("reading_time").isNotNull() & F.col("temperature_2m").isNotNull()).select(
         "location_id", "obs_date", "pos", "temperature_2m",
         F.month("reading_time").alias("month"), F.hour("reading_time").alias("hour"))
-    keys = ["location_id", "month", "hour"]
-    pattern = r.groupBy(*keys).agg(F.count("*").alias("n"), F.avg("temperature_2m").alias("mean"),
-                                   F.stddev_samp("temperature_2m").alias("sd"))
-    j = r.join(pattern, keys)
+    w = Window.partitionBy("location_id", "month", "hour")
+    n, mean, sd = F.count("*").over(w), F.avg("temperature_2m").over(w), F.stddev_samp("temperature_2m").over(w)
+    j = r.select("*", n.alias("n"), mean.alias("mean"), sd.alias("sd"))
     scored = F.when((F.col("n") >= MIN_PATTERN_READINGS) & (F.col("sd") > 0),
                     (F.col("temperature_2m") - F.col("mean")) / F.col("sd"))
     return j.select("location_id", "obs_date", "pos", "temperature_2m",

@@ -14,7 +14,7 @@ from wxrollup.operators.validate import classify, series_length
 from wxrollup.plans.sql import CHOSEN_DOCUMENTS_CTE, CLASSIFIED_REPLIES_CTE, DAILY_CTE
 from wxrollup.plans.sql import micros as sql_micros, rounded
 from wxrollup.schemas import METRICS
-from wxrollup.sources import tables
+from wxrollup.sources import scratch, tables
 
 RANGE_START = dt.date(2024, 1, 1)
 RANGE_END = dt.date(2024, 12, 31)
@@ -83,22 +83,29 @@ FROM docs"""
 
 # --------------------------------------------------------------------------- missing_days
 
-def _accepted_days(c: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    return (c.where(F.col("reason").isNull() & F.col("obs_date").between(F.lit(start), F.lit(end)))
-            .select(*DAY_KEYS).distinct())
+def accepted_days_per_location(c: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Per location with an accepted reply in [start, end]: the set of those days.
+
+    A set holds at most one entry per calendar day of the range, however
+    often the location was fetched; partial aggregation removes repeats
+    before the shuffle.
+    """
+    in_range = c.where(F.col("obs_date").between(F.lit(start), F.lit(end)))
+    g = in_range.groupBy("location_id").agg(
+        F.collect_set(F.when(F.col("reason").isNull(), F.col("obs_date"))).alias("days"))
+    return g.where(F.size("days") > 0)
 
 
 def missing_days(spark: SparkSession, data_dir: str, start: dt.date = RANGE_START,
                  end: dt.date = RANGE_END) -> DataFrame:
     """Days in [start, end] without a usable reply, for locations that have one in the range.
 
-    The calendar is generated per location with ``sequence`` (no driver
-    loop) and the covered days are removed with an anti join on the key.
+    One keyed aggregate (the set of covered days per location) and the
+    calendar difference per location with ``array_except``; no join.
     """
-    have = _accepted_days(_classified(spark, data_dir), start, end)
-    calendar = (have.select("location_id").distinct()
-                .select("location_id", F.explode(F.sequence(F.lit(start), F.lit(end))).alias("obs_date")))
-    return calendar.join(have, DAY_KEYS, "left_anti")
+    have = accepted_days_per_location(_classified(spark, data_dir), start, end)
+    missing = F.array_except(F.sequence(F.lit(start), F.lit(end)), F.col("days"))
+    return have.select("location_id", F.explode(missing).alias("obs_date"))
 
 
 MISSING_DAYS_SQL = "WITH " + CLASSIFIED_REPLIES_CTE + f""",
@@ -161,16 +168,18 @@ def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     Two keyed aggregates and one equi-join, no per-group window: a location
     polled all day can hold a large share of the replies of one key, and
     partial aggregation plus adaptive skew-join splitting keep that key off
-    a single task.
+    a single task. The de-duplicated outcomes and the per-key aggregate are
+    each read twice, so they are checkpointed once rather than recomputed
+    from the raw replies.
     """
     c = _classified(spark, data_dir)
-    d = distinct_replies(c.select("response_id", *DAY_KEYS, "fetched_at", "reason"),
-                         [*DAY_KEYS, "fetched_at", "reason"])
+    d = scratch.materialize(distinct_replies(c.select("response_id", *DAY_KEYS, "fetched_at", "reason"),
+                                             [*DAY_KEYS, "fetched_at", "reason"]))
     ok = F.col("reason").isNull()
-    per_key = d.groupBy(*DAY_KEYS).agg(
+    per_key = scratch.materialize(d.groupBy(*DAY_KEYS).agg(
         F.count("*").alias("n"),
         F.min(F.when(ok, F.struct("fetched_at", "response_id"))).alias("first_ok"),
-        F.max(F.struct("fetched_at", "response_id", "reason")).alias("last"))
+        F.max(F.struct("fetched_at", "response_id", "reason")).alias("last")))
     firsts = per_key.where(F.col("first_ok").isNotNull()).select(*DAY_KEYS, "first_ok")
     before = (d.join(firsts, DAY_KEYS)
               .where(F.struct("fetched_at", "response_id") < F.col("first_ok"))

@@ -25,3 +25,12 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path for one run of job ``name`` (not yet created)."""
     return f"{shared_dir(spark)}/wxrollup/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Computes ``df`` once and cuts its lineage (a reliable checkpoint in the
+    shared checkpoint folder), for intermediate results read by more than
+    one branch of a plan: the branches then read the stored rows instead
+    of each recomputing them from the raw replies."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
