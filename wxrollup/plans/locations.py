@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from wxrollup.functions.urls import DEFAULT_BASE_URL, request_url
-from wxrollup.functions.zones import checked_zone, local_date, with_zone_validity, zone_names
+from wxrollup.functions.zones import MICROS_PER_DAY, checked_zone, local_date, with_zone_validity, zone_names
 from wxrollup.operators.choose import DAY_KEYS
 from wxrollup.operators.documents import daily_summary
 from wxrollup.operators.summary import format_report
@@ -239,3 +239,39 @@ SELECT strftime(d.obs_date, '%d-%m-%Y') AS "Date", t.city AS "City",
        CAST(Avg_temperature AS VARCHAR) || '°C' AS Avg_temperature, CAST(Total_precipitation AS VARCHAR) || 'mm' AS Total_precipitation,
        CAST(Avg_precipitation AS VARCHAR) || 'mm' AS Avg_precipitation
 FROM daily d JOIN t USING (location_id, obs_date)"""
+
+
+# --------------------------------------------------------------------------- fetch_delay_percentiles
+
+DELAY_ACCURACY = 10_000
+
+
+def local_day_end(day: Column, zone: Column) -> Column:
+    """The instant the local calendar day ``day`` ends in ``zone`` (its next local midnight)."""
+    midnight_as_utc = F.timestamp_micros((F.unix_date(F.date_add(day, 1)).cast("long")) * MICROS_PER_DAY)
+    return F.to_utc_timestamp(midnight_as_utc, zone)
+
+
+def fetch_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after the end of the local day usable replies arrive, per
+    location and month: approximate 50th, 90th and 99th percentiles of the
+    delay in hours (negative for replies fetched before the day was over).
+
+    Sizes the wait of the scheduled daily run. Distinct accepted replies of
+    locations with a valid time zone; ``percentile_approx`` keeps a bounded
+    sketch per group and merges partial sketches across tasks.
+    """
+    c = classify(tables.responses(spark, data_dir))
+    ok = c.select("response_id", "location_id", "obs_date", "fetched_at",
+                  F.col("reason").isNull().alias("ok")).dropDuplicates(["response_id"])
+    zones = with_zone_validity(tables.locations(spark, data_dir).select("location_id", "timezone"))
+    j = ok.join(zones, "location_id").select(
+        "location_id", "obs_date", "fetched_at", "ok", "zone_ok",
+        local_day_end(F.col("obs_date"), checked_zone()).alias("day_end"))
+    j = j.where(F.col("ok") & F.col("zone_ok"))
+    delay = (F.unix_micros("fetched_at") - F.unix_micros("day_end")) / F.lit(3_600_000_000.0)
+    g = j.groupBy("location_id", F.trunc("obs_date", "month").alias("month")).agg(
+        F.count("*").alias("n_replies"),
+        F.percentile_approx(delay, [0.5, 0.9, 0.99], DELAY_ACCURACY).alias("q"))
+    return g.select("location_id", "month", "n_replies", F.col("q")[0].alias("p50_delay_hours"),
+                    F.col("q")[1].alias("p90_delay_hours"), F.col("q")[2].alias("p99_delay_hours"))
