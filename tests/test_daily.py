@@ -51,7 +51,10 @@ def test_value_edge_cases(spark, t, p, expected):
 
 def test_latest_accepted_reply_wins(spark):
     day = dt.date(2024, 1, 1)
-    at = lambda h: dt.datetime(2024, 1, 2, h, tzinfo=dt.timezone.utc)
+
+    def at(h):
+        return dt.datetime(2024, 1, 2, h, tzinfo=dt.timezone.utc)
+
     rows = [
         reply(10, 1, day, body([1.0], [0.0]), fetched_at=at(1)),
         reply(11, 1, day, body([2.0], [0.0]), fetched_at=at(2)),
@@ -64,6 +67,7 @@ def test_latest_accepted_reply_wins(spark):
     assert [(r.response_id, r.temperature_2m) for r in docs] == [(12, [3.0])]
 
 
+# Reply bodies below are made up for the tests, including the broken ones.
 @pytest.mark.parametrize("status,text,reason", [
     (200, body([1.0], [0.0]), None),
     (200, body([], []), None),

@@ -161,6 +161,7 @@ def test_history_append_all_or_nothing_and_skip(spark):
 
 
 def test_history_reports(spark):
+    # History and report rows made up for the test, with malformed texts.
     h = spark.createDataFrame([
         ("01-01-2024", "A", "29°C", "27.0°C", "28.0°C", "0mm", "0.0mm"),
         ("01-01-2024", "A", "29°C", "27.0°C", "28.0°C", "0mm", "0.0mm"),

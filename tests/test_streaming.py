@@ -24,6 +24,7 @@ def folder():
 
 
 def arrive(spark, where, name, rows, schema=schemas.API_RESPONSES):
+    """Writes one arrival file of replies or landings made up for the tests."""
     spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(where, "in", name))
 
 
