@@ -47,14 +47,19 @@ def requestable(locations: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- previous_day
 
-def previous_day(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+def local_days(locations: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Each location's local date at ``as_of`` and the day before (null for an invalid zone)."""
-    locs = with_zone_validity(tables.locations(spark, data_dir).select("location_id", "timezone"))
+    locs = with_zone_validity(locations.select("location_id", "timezone"))
     today = F.when(F.col("zone_ok"), local_date(F.lit(as_of), checked_zone()))
     return locs.select("location_id", "timezone", today.alias("local_date"),
                        F.date_sub(today, 1).alias("previous_day"))
 
 
+def previous_day(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Each location's local date at ``as_of`` and the day before (null for an invalid zone)."""
+    return local_days(tables.locations(spark, data_dir), as_of)
+
+
 PREVIOUS_DAY_SQL = f"""
 SELECT location_id, timezone,
        CASE WHEN {_valid_zone_sql('timezone')} THEN CAST(timezone(timezone, TIMESTAMPTZ '{_ts_literal(AS_OF)}+00') AS DATE) END AS local_date,
@@ -106,7 +111,12 @@ def city_label(city: pd.Series) -> pd.Series:
 
 def city_label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """City labels held by two or more locations (they would merge in the report)."""
-    locs = tables.locations(spark, data_dir).select("location_id", city_label(F.col("city")).alias("label"))
+    return label_conflicts(tables.locations(spark, data_dir))
+
+
+def label_conflicts(locations: DataFrame) -> DataFrame:
+    """City labels held by two or more locations, with their ids ascending."""
+    locs = locations.select("location_id", city_label(F.col("city")).alias("label"))
     g = locs.where(F.col("label").isNotNull()).groupBy("label").agg(
         F.count("*").alias("n_locations"), F.array_sort(F.collect_list("location_id")).alias("location_ids"))
     return g.where(F.col("n_locations") >= 2)
