@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wxrollup.functions.numeric import from_micros, micros
 from wxrollup.operators.documents import chosen_documents, daily_summary
 from wxrollup.operators.readings import readings_with_time
-from wxrollup.sources import tables
+from wxrollup.sources import scratch, tables
 
 N_CLUSTERS = 4
 N_INITS = 5
@@ -111,9 +111,11 @@ def climate_clusters(spark: SparkSession, data_dir: str, k: int = N_CLUSTERS) ->
     """Each location's climate type, from its monthly temperature and precipitation profile.
 
     Columns: location_id, city, cluster, annual_mean_temperature,
-    annual_precipitation (of the profile that was clustered).
+    annual_precipitation (of the profile that was clustered). The profiles
+    (one row per location) are checkpointed once, since every k-means start
+    and the scaler read them.
     """
-    profiles = climate_profiles(_daily(spark, data_dir))
+    profiles = scratch.materialize(climate_profiles(_daily(spark, data_dir)))
     scored = cluster_climates(profiles, k)
     t_avg = sum(F.col(f"t{i:02d}") for i in range(1, 13)) / 12
     p_sum = sum(F.col(f"p{i:02d}") for i in range(1, 13))
