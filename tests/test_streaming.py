@@ -119,3 +119,29 @@ def test_incremental_load_runs(spark):
     assert reasons == {"malformed_json"}
 
 
+
+
+def test_incremental_load_from_json_files_on_disk(spark):
+    base = folder()
+    landing = os.path.join(base, "landing", "location_id=7")
+    os.makedirs(landing)
+    table = f"wx_inc.f_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS wx_inc LOCATION '{folder()}'")
+    locs = spark.createDataFrame([(7, "Mumbai", 19.07, 72.88, "Asia/Kolkata")], schemas.LOCATIONS)
+    from wxrollup.streaming.sources import landing_files_stream
+
+    def land(day, t):
+        # A landed reply file made up for the test, indented over several lines.
+        with open(os.path.join(landing, f"weather_date-{day}.json"), "w") as fh:
+            fh.write('{\n  "hourly": {\n    "temperature_2m": %s,\n    "precipitation": [0.0]\n  }\n}\n' % t)
+
+    def run():
+        incremental_load(spark, landing_files_stream(spark, os.path.join(base, "landing")), locs, table,
+                         f"{base}/ck", f"{base}/rejects")
+        return sorted((r.Date, r.Max_temperature) for r in spark.table(table).collect())
+
+    land("2024-01-01", "[20.0, 21.5]")
+    assert run() == [("01-01-2024", "21.5°C")]
+    land("2024-01-02", "[19.0]")
+    assert run() == [("01-01-2024", "21.5°C"), ("02-01-2024", "19.0°C")]
+    assert run() == [("01-01-2024", "21.5°C"), ("02-01-2024", "19.0°C")]

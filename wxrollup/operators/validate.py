@@ -131,11 +131,6 @@ def classify(responses: DataFrame, with_time: bool = False) -> DataFrame:
     return _outcome(staged, reason, "reason", with_time)
 
 
-def accepted_flag() -> Column:
-    """True for accepted replies of a :func:`classify` output."""
-    return F.col("reason").isNull()
-
-
 def time_array(time_json: Column) -> Column:
     """``hourly.time`` as array<string>; null when absent or not an array."""
     return F.from_json(time_json, "array<string>")
