@@ -11,10 +11,10 @@ applies:
 * ``missing_series``  ``hourly`` absent or not an object, or either series
   absent, null or not an array.
 
-The body is decoded once, in the scan's stage, with a narrow declared schema
-(only the fields used; the rest is skipped by the parser). Bodies the typed
-decoder cannot read, which are rare, are classified exactly through
-Spark's VARIANT type; that branch is evaluated only for them.
+The body is decoded once per reply, before any keyed shuffle, with a narrow
+declared schema (only the fields used; the parser skips the rest). Bodies
+the typed decoder cannot read, which are rare, are classified exactly
+through Spark's VARIANT type; that branch is evaluated only for them.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -122,7 +122,7 @@ def classify(responses: DataFrame, with_time: bool = False) -> DataFrame:
     """Adds ``reason`` (null when accepted) and the decoded series to each reply.
 
     The status is checked first, so bodies of failed fetches are not decoded.
-    Runs in the scan's stage; no shuffle.
+    A row-wise step: it adds no shuffle.
     """
     status_ok = F.coalesce(F.col("status") == 200, F.lit(False))
     d = _decoded(F.when(status_ok, F.col("body")), with_time)
