@@ -6,22 +6,36 @@ entries), so checking a zone is a broadcast join against that set rather than
 a Python call per row.
 """
 
+import re
 import zoneinfo
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+#: Entries of the time-zone files that are not location zones.
+NOT_ZONES = {"localtime", "Factory"}
+
+
 def zone_names() -> list[str]:
     """Every IANA zone name known to this Python, plus ``UTC``."""
-    names = set(zoneinfo.available_timezones())
+    names = set(zoneinfo.available_timezones()) - NOT_ZONES
     names.add("UTC")
     return sorted(names)
 
 
+def _jvm_resolvable(spark: SparkSession, names: list[str]) -> list[str]:
+    """The names that the JVM's time-zone rules can also resolve (Spark converts
+    with those rules; a name it cannot resolve would fail the conversion)."""
+    zone_id = spark.sparkContext._jvm.java.time.ZoneId
+    known = set(zone_id.getAvailableZoneIds()) | set(zone_id.SHORT_IDS.keySet())
+    offset = re.compile(r"^(GMT|UTC|UT)([+-]\d{1,2})?$")
+    return [n for n in names if n in known or offset.match(n)]
+
+
 def zone_table(spark: SparkSession, column: str = "timezone") -> DataFrame:
     """The valid zone names as a one-column DataFrame, small enough to broadcast."""
-    return spark.createDataFrame([(z,) for z in zone_names()], f"{column} string")
+    return spark.createDataFrame([(z,) for z in _jvm_resolvable(spark, zone_names())], f"{column} string")
 
 
 def with_zone_validity(df: DataFrame, column: str = "timezone", flag: str = "zone_ok") -> DataFrame:
