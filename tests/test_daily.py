@@ -127,3 +127,14 @@ def test_partitioning_does_not_change_results(spark):
     for r in base:
         if r.Avg_temperature is not None:
             assert r.Min_temperature <= r.Avg_temperature <= r.Max_temperature
+
+
+def test_daily_report_keeps_rejects(spark, sf001):
+    import tempfile
+    from wxrollup.plans import daily
+    path = tempfile.mkdtemp(prefix="wxrollup-rejects-") + "/rejects"
+    report = daily.daily_report(spark, sf001, rejects_dir=path)
+    assert report.count() == daily.daily_summary(spark, sf001).count()
+    kept = {(r.response_id, r.reason) for r in spark.read.parquet(path).collect()}
+    want = {(r.response_id, r.reason) for r in daily.response_validation(spark, sf001).collect() if not r.accepted}
+    assert kept == want and kept
