@@ -7,14 +7,15 @@ from wxrollup.operators.choose import DAY_KEYS, chosen
 from wxrollup.operators.summary import STATS, metrics_from_stats, with_city, with_document_stats
 from wxrollup.operators.validate import classify
 
-_REPLY = ["response_id", "location_id", "obs_date", "status", "body", "fetched_at"]
+#: The reply columns the daily path reads (``error`` is never needed).
+REPLY_COLUMNS = ["response_id", "location_id", "obs_date", "status", "body", "fetched_at"]
 
 
 def chosen_documents(responses: DataFrame, with_time: bool = False) -> DataFrame:
     """One row per location-day with an accepted reply: the chosen reply's
     ``response_id``, ``fetched_at`` and its series (``time_json`` too when
     ``with_time``)."""
-    c = classify(responses.select(*_REPLY), with_time=with_time)
+    c = classify(responses.select(*REPLY_COLUMNS), with_time=with_time)
     payload = ["temperature_2m", "precipitation"] + (["time_json"] if with_time else [])
     return chosen(c, payload)
 
@@ -23,7 +24,7 @@ def chosen_stats(responses: DataFrame) -> DataFrame:
     """Like :func:`chosen_documents`, but carrying only the per-document
     statistics: the arrays are reduced in the decode stage, so the shuffle
     that picks the latest reply moves a few numbers per reply."""
-    c = with_document_stats(classify(responses.select(*_REPLY)))
+    c = with_document_stats(classify(responses.select(*REPLY_COLUMNS)))
     return chosen(c, STATS)
 
 

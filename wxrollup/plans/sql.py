@@ -23,6 +23,18 @@ def round2(x: str) -> str:
     return rounded(micros(x), "1")
 
 
+def report_sql(source: str) -> str:
+    """SQL formatting typed daily rows of ``source`` as the seven report strings."""
+    def unit(c: str, u: str) -> str:
+        return f"CAST({c} AS VARCHAR) || '{u}' AS {c}"
+    return f"""
+SELECT strftime(obs_date, '%d-%m-%Y') AS "Date", city AS "City",
+       {unit('Max_temperature', '°C')}, {unit('Min_temperature', '°C')},
+       {unit('Avg_temperature', '°C')}, {unit('Total_precipitation', 'mm')},
+       {unit('Avg_precipitation', 'mm')}
+FROM {source}"""
+
+
 def _bad_elements(path: str) -> str:
     return (f"(json_type(j, '{path}') = 'ARRAY' AND coalesce(list_bool_or(list_transform("
             f"json_extract(j, '{path}[*]'), lambda e: json_type(e) NOT IN "
