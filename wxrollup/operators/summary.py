@@ -18,6 +18,7 @@ from wxrollup.schemas import METRICS
 #: Per-document statistics carried from the decode stage to the choice.
 STATS = ["t_max", "t_min", "t_sum", "t_n", "p_sum", "p_n", "n_t", "n_p"]
 
+
 def series_sum(arr: Column) -> Column:
     """Sum of the non-null elements, in millionths (0 for none)."""
     zero = F.lit(0).cast("long")

@@ -1,7 +1,7 @@
 """Declared schemas of the inputs and outputs; nothing is inferred at run time."""
 
 from pyspark.sql.types import (
-    ArrayType, BooleanType, DateType, DoubleType, IntegerType, LongType,
+    ArrayType, DateType, DoubleType, IntegerType, LongType,
     StringType, StructField, StructType, TimestampType,
 )
 
@@ -70,9 +70,3 @@ REJECTS = StructType([
     StructField("obs_date", DateType()),
     StructField("reason", StringType()),
 ])
-
-__all__ = [
-    "LOCATIONS", "API_RESPONSES", "LANDED_FILES", "REPORT", "REPORT_COLUMNS",
-    "REPORT_HISTORY", "CSV_EXPORTS", "METRICS", "DAILY", "READINGS", "SERIES",
-    "REJECTS", "BooleanType",
-]
