@@ -51,3 +51,23 @@ def test_daily_windows_partition_by_location(spark, sf001):
 def test_wettest_top_k_never_moves_all_totals_to_one_task(spark, sf001):
     p = plan(climate.wettest_locations_top10(spark, sf001))
     assert "TakeOrderedAndProject" in p or "limit" in p.lower()
+
+
+def test_hot_key_is_reduced_before_the_shuffle(spark):
+    import datetime as dt
+    from builders import body, reply, responses
+    from wxrollup.operators.documents import chosen_stats
+    day = dt.date(2024, 1, 1)
+    # Replies made up for the test: one location-day polled 300 times (a third of
+    # all rows), one reply archived 100 times, and 500 ordinary location-days.
+    hot = [reply(i, 1, day, body([float(i % 40)], [0.0]),
+                 fetched_at=dt.datetime(2024, 1, 2, i // 60, i % 60, tzinfo=dt.timezone.utc)) for i in range(300)]
+    copies = [reply(10_000, 2, day, body([5.0], [1.0]))] * 100
+    normal = [reply(20_000 + i, 3 + i, day, body([1.0], [0.0])) for i in range(500)]
+    df = responses(spark, hot + copies + normal).repartition(8)
+    s = chosen_stats(df)
+    p = plan(s)
+    exchange = p.index("Exchange hashpartitioning")
+    assert "partial_max" in p[exchange:]          # the plan string lists children after parents
+    got = {r.location_id: r.response_id for r in s.collect()}
+    assert got[1] == 299 and got[2] == 10_000 and len(got) == 502
