@@ -75,7 +75,7 @@ def fetch_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 FETCH_HEALTH_WINDOWS_SQL = "WITH " + CLASSIFIED_REPLIES_CTE + """
-SELECT date_trunc('hour', fetched_at) AS window_start, count(*) AS n_fetches,
+SELECT to_timestamp(floor(epoch(fetched_at) / 3600) * 3600) AS window_start, count(*) AS n_fetches,
        count(*) FILTER (WHERE reason IS NULL) AS n_ok,
        count(*) FILTER (WHERE status IS NOT NULL AND status <> 200) AS n_http_error,
        count(*) FILTER (WHERE status IS NULL) AS n_no_reply,
