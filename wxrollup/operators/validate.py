@@ -45,9 +45,9 @@ def _non_finite(arr: Column) -> Column:
         F.lit(False))
 
 
-def _exact_reason(body: Column) -> Column:
-    """Exact reason for a body the typed decoder rejected (never null)."""
-    v = F.try_parse_json(body)
+def _exact_reason(v: Column) -> Column:
+    """Exact reason for a body the typed decoder rejected (never null), from
+    its VARIANT parse ``v`` (null when the body is not valid JSON)."""
     is_object = F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
     hourly_is_object = F.try_variant_get(v, "$.hourly", "map<string,variant>").isNotNull()
 
@@ -69,26 +69,36 @@ def _exact_reason(body: Column) -> Column:
             .otherwise(F.lit(MALFORMED_JSON)))
 
 
-def body_reason(body: Column, decoded: Column) -> Column:
-    """Why a body cannot be used (null when it can), given its typed decoding."""
+def variant_of_rejected(body: Column, decoded: Column) -> Column:
+    """The body parsed as VARIANT, only for bodies the typed decoder rejected
+    (null for all others, so the parse runs just for those rows)."""
+    return F.when(decoded.isNotNull() & decoded[_CORRUPT].isNotNull(), F.try_parse_json(body))
+
+
+def body_reason(decoded: Column, variant: Column) -> Column:
+    """Why a body cannot be used (null when it can), given its typed decoding
+    and, for bodies that decoding rejected, its VARIANT parse."""
     t = decoded["hourly"]["temperature_2m"]
     p = decoded["hourly"]["precipitation"]
     typed_ok = (F.when(_non_finite(t) | _non_finite(p), F.lit(MALFORMED_JSON))
                 .when(t.isNull() | p.isNull(), F.lit(MISSING_SERIES)))
     return (F.when(decoded.isNull(), F.lit(MALFORMED_JSON))
             .when(decoded[_CORRUPT].isNull(), typed_ok)
-            .otherwise(_exact_reason(body)))
+            .otherwise(_exact_reason(variant)))
 
 
-def _with_decoded(df: DataFrame, decoded: Column) -> DataFrame:
-    """Adds the decoded body as column ``__d``, evaluated exactly once per row.
+def _with_decoded(df: DataFrame, decoded: Column, body: Column) -> DataFrame:
+    """Adds the decoded body as column ``__d`` and, for bodies the typed
+    decoder rejected, their VARIANT parse as ``__v``; each is evaluated
+    exactly once per row.
 
     The decoder sits in a one-element ``inline`` (a Generate): a filter on
     anything derived from it stays above the Generate, so Catalyst can
     neither evaluate the decoder a second time inside a pushed-down filter
     nor move it below a repartition that spreads the work over more tasks.
     """
-    return df.select("*", F.inline(F.array(F.struct(decoded.alias("__d")))))
+    staged = df.select("*", F.inline(F.array(F.struct(decoded.alias("__d")))))
+    return staged.select("*", variant_of_rejected(body, F.col("__d")).alias("__v"))
 
 
 def _outcome(df: DataFrame, reason: Column, reason_name: str, with_time: bool) -> DataFrame:
@@ -97,7 +107,7 @@ def _outcome(df: DataFrame, reason: Column, reason_name: str, with_time: bool) -
     ``reason`` is computed in a projection of its own and the series refer
     to it by name, so it is evaluated once per row.
     """
-    cols = [c for c in df.columns if c != "__d"]
+    cols = [c for c in df.columns if c not in ("__d", "__v")]
     staged = df.select(*cols, "__d", reason.alias(reason_name))
     ok = F.col(reason_name).isNull()
     series = [F.when(ok, F.col("__d.hourly.temperature_2m")).alias("temperature_2m"),
@@ -114,8 +124,8 @@ def decode_body(df: DataFrame, body: str = "body", with_time: bool = False) -> D
     The arrays are null unless ``body_reason`` is null. Drops nothing.
     """
     d = _decoded(F.col(body), with_time)
-    staged = _with_decoded(df, d)
-    return _outcome(staged, body_reason(F.col(body), F.col("__d")), "body_reason", with_time)
+    staged = _with_decoded(df, d, F.col(body))
+    return _outcome(staged, body_reason(F.col("__d"), F.col("__v")), "body_reason", with_time)
 
 
 def classify(responses: DataFrame, with_time: bool = False) -> DataFrame:
@@ -126,8 +136,8 @@ def classify(responses: DataFrame, with_time: bool = False) -> DataFrame:
     """
     status_ok = F.coalesce(F.col("status") == 200, F.lit(False))
     d = _decoded(F.when(status_ok, F.col("body")), with_time)
-    staged = _with_decoded(responses, d)
-    reason = F.when(~status_ok, F.lit(BAD_STATUS)).otherwise(body_reason(F.col("body"), F.col("__d")))
+    staged = _with_decoded(responses, d, F.col("body"))
+    reason = F.when(~status_ok, F.lit(BAD_STATUS)).otherwise(body_reason(F.col("__d"), F.col("__v")))
     return _outcome(staged, reason, "reason", with_time)
 
 
