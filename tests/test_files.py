@@ -184,3 +184,16 @@ def test_history_reports(spark):
                    ("03-01-2024", "C"): (0, 1, "report_only")}
 
 
+
+
+def test_landing_to_report_writes_rejects_and_csv(spark, sf001):
+    from wxrollup.plans.files import landing_to_report
+    out = fresh()
+    rows = landing_to_report(spark, sf001, out_dir=out).collect()
+    assert rows
+    reasons = {r.reason for r in spark.read.parquet(os.path.join(out, "rejects")).collect()}
+    assert reasons and reasons <= {"malformed_json", "missing_series"}
+    parts = [f for f in os.listdir(os.path.join(out, "report")) if f.startswith("part-")]
+    for f in parts:
+        with open(os.path.join(out, "report", f), encoding="utf-8") as fh:
+            assert fh.read().count(HEADER) == 1
