@@ -67,3 +67,14 @@ def test_strict_decoding_fails_the_job(spark, sf001):
     with pytest.raises(Exception, match="unusable reply"):
         daily.payload_decode(spark, sf001, strict=True).collect()
     assert daily.payload_decode(spark, sf001).where(F.col("reason").isNotNull()).count() > 0
+
+
+def test_request_day_mismatch_slip_and_backfill(spark):
+    from wxrollup.plans.locations import day_mismatches
+    locs = locations(spark, [(1, "Tokyo", 35.68, 139.69, "Asia/Tokyo")])
+    day = dt.date(2024, 1, 1)
+    rows = [reply(1, 1, day, body([1.0], [0.0]), fetched_at=dt.datetime(2024, 1, 1, 16, 0, tzinfo=UTC)),
+            reply(2, 1, day, body([1.0], [0.0]), fetched_at=dt.datetime(2024, 1, 1, 14, 0, tzinfo=UTC)),
+            reply(3, 1, day, body([1.0], [0.0]), fetched_at=dt.datetime(2024, 1, 10, 1, 0, tzinfo=UTC))]
+    got = {r.response_id: (r.fetched_local_date, r.days_off) for r in day_mismatches(responses(spark, rows), locs).collect()}
+    assert got == {2: (dt.date(2024, 1, 1), 1), 3: (dt.date(2024, 1, 10), -8)}

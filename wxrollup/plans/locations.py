@@ -195,11 +195,11 @@ SELECT * FROM req ANTI JOIN have USING (location_id, obs_date)"""
 
 # --------------------------------------------------------------------------- request_day_mismatch
 
-def request_day_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Usable replies whose day is not the location's local yesterday at fetch time."""
-    c = classify(tables.responses(spark, data_dir)).where(F.col("reason").isNull())
+def day_mismatches(responses: DataFrame, locations: DataFrame) -> DataFrame:
+    """Accepted replies whose day is not the location's local yesterday at fetch time."""
+    c = classify(responses).where(F.col("reason").isNull())
     c = c.select("response_id", "location_id", "obs_date", "fetched_at").dropDuplicates(["response_id"])
-    zones = with_zone_validity(tables.locations(spark, data_dir).select("location_id", "timezone"))
+    zones = with_zone_validity(locations.select("location_id", "timezone"))
     j = c.join(zones, "location_id")
     fld = local_date(F.col("fetched_at"), checked_zone())
     out = j.select("response_id", "location_id", "obs_date", "zone_ok", fld.alias("fetched_local_date"))
@@ -208,6 +208,12 @@ def request_day_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumn("days_off", off).where(F.col("days_off") != 0)
 
 
+def request_day_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable replies whose requested day is not the location's local yesterday at
+    fetch time: backfills (negative ``days_off``) and the midnight time-zone slip."""
+    return day_mismatches(tables.responses(spark, data_dir), tables.locations(spark, data_dir))
+
+
 REQUEST_DAY_MISMATCH_SQL = "WITH " + CLASSIFIED_REPLIES_CTE + f""",
 j AS (SELECT c.response_id, c.location_id, c.obs_date,
              CAST(timezone(l.timezone, c.fetched_at) AS DATE) AS fetched_local_date
