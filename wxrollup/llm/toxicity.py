@@ -284,6 +284,16 @@ def score(documents: DataFrame, detector: Detector) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(scores, "doc_id bigint, score double")
 
 
+def without_toxic(documents: DataFrame, detector: Detector, most: float = 0.5) -> DataFrame:
+    """``documents``, with all their columns, less the rows whose text scores ``most`` or more."""
+    def clean(batches):
+        known: dict = {}
+        for batch in batches:
+            yield batch.filter(pa.array(detector.score(batch.column("text").to_pylist(), known) < most, pa.bool_()))
+
+    return documents.mapInArrow(clean, documents.schema)
+
+
 def learn(documents: DataFrame, labels: DataFrame) -> Detector:
     """A detector with a character model of ``documents``, fitted on their labels outside the held-out fold."""
     rows = training_rows(documents, labels, "toxic", FOLDS, HELD_OUT_FOLD, MOST_TRAINING_ROWS)
