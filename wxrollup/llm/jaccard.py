@@ -11,6 +11,8 @@ Only connections matter to the result, so pairs that are already connected
 are not verified again, and equal sets take part once.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +30,7 @@ MOST_COMMON = 500_000
 COMMON_DOCUMENTS = 50
 
 #: Groups of the count vectors, points in a leaf of the tree, and shingles that one task compares at once.
-GROUPS = 32
+GROUPS = 256
 LEAF = 16
 MEETING_SHINGLES = 1 << 20
 
@@ -118,7 +120,7 @@ def link(ids: list[int], sets: list[np.ndarray], labels: list[int], percent: int
     """Links that connect all linked sets among ``sets``, as pairs of ids; sets with equal labels are connected already."""
     first: dict[int, int] = {}
     root = np.array([first.setdefault(label, i) for i, label in enumerate(labels)])
-    points = np.array([count_vector(s) for s in sets])
+    points = np.array([count_vector(s) for s in sets], dtype=np.int32)
     tree, out = CountTree(points), []
     for i, own in enumerate(sets):
         near = tree.partners(points[i], percent)
@@ -134,31 +136,39 @@ def link(ids: list[int], sets: list[np.ndarray], labels: list[int], percent: int
     return out
 
 
-def _meetings(rows: DataFrame) -> DataFrame:
-    """Links found among the sets of each (home, part): rows of home, part, set, shingles, label."""
+def near_points(ids: list[int], vectors: list[np.ndarray], labels: list[int]) -> list[tuple[int, int]]:
+    """Those of ``ids`` whose count vectors leave room for a link with another one, paired with themselves."""
+    points = np.array(vectors, dtype=np.int32)
+    tree = CountTree(points)
+    return [(i, i) for i, point in zip(ids, points, strict=True) if len(tree.partners(point)) > 1]
+
+
+def _meet(rows: DataFrame, column: str, work: Callable) -> DataFrame:
+    """The pairs that ``work`` returns for the sets, arrays in ``column`` and labels of each (home, part), as home, part, a, b."""
     def run(batches):
-        key, held = None, []
+        key, held = (0, 0), {}
 
         def close():
-            unique = {r[0]: r for r in held}
-            found = link(*map(list, zip(*unique.values(), strict=True))) if len(unique) > 1 else []
-            return pa.RecordBatch.from_arrays([pa.array([p[k] for p in found], pa.int64()) for k in (0, 1)], ["a", "b"])
+            found = work(list(held), *map(list, zip(*held.values(), strict=True))) if len(held) > 1 else []
+            return pa.RecordBatch.from_arrays([pa.array([k] * len(found), pa.int64()) for k in key]
+                                              + [pa.array([p[k] for p in found], pa.int64()) for k in (0, 1)], ["home", "part", "a", "b"])
 
         for batch in batches:
-            values = batch.column("shingles")
+            values = batch.column("value")
             offsets, flat = values.offsets.to_numpy(), values.values.to_numpy().view(np.uint64)
             columns = [batch.column(c).to_pylist() for c in ("home", "part", "set", "label")]
             for i, (home, part, own, label) in enumerate(zip(*columns, strict=True)):
                 if (home, part) != key:
                     if len(held) > 1:
                         yield close()
-                    key, held = (home, part), []
-                held.append((own, flat[offsets[i]:offsets[i + 1]].copy(), label))
+                    key, held = (home, part), {}
+                held[own] = (flat[offsets[i]:offsets[i + 1]].copy(), label)
         if len(held) > 1:
             yield close()
 
     ordered = rows.repartition("home", "part").sortWithinPartitions("home", "part")
-    return ordered.select("home", "part", "set", "shingles", "label").mapInArrow(run, "a bigint, b bigint")
+    return ordered.select("home", F.col("part").cast("bigint").alias("part"), "set", F.col(column).alias("value"), "label").mapInArrow(
+        run, "home bigint, part bigint, a bigint, b bigint")
 
 
 def near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -201,7 +211,7 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     wanted = spark.sparkContext.broadcast(bits)
 
     def sets(batches):
-        kind, seen = pa.schema([("doc_id", pa.int64()), ("set", pa.int64()), ("n", pa.int64()), ("shingles", pa.list_(pa.int64()))]), set()
+        kind, seen = pa.schema([("doc_id", pa.int64()), ("set", pa.int64()), ("n", pa.int64()), ("shingles", pa.list_(pa.int64())), ("vector", pa.list_(pa.int64()))]), set()
         for batch in batches:
             ids = batch.column("doc_id")
             for at in range(0, len(ids), 1000):
@@ -212,10 +222,12 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
                 send = [s.view(np.int64) if h and len(s) and (k not in seen and not seen.add(k)) else None
                         for s, h, k in zip(found, hit, own.tolist(), strict=True)]
                 yield pa.RecordBatch.from_arrays([ids.slice(at, 1000), pa.array(own), pa.array([len(s) for s in found]),
-                                                  pa.array(send, pa.list_(pa.int64()))], schema=kind)
+                                                  pa.array(send, pa.list_(pa.int64())),
+                                                  pa.array([None if s is None else count_vector(s.view(np.uint64)) for s in send], pa.list_(pa.int64()))],
+                                                 schema=kind)
 
-    rows = tables.stored(texts.mapInArrow(sets, "doc_id bigint, set bigint, n bigint, shingles array<bigint>"), "sets")
-    bodies = rows.filter("shingles IS NOT NULL").groupBy("set").agg(F.first("shingles").alias("shingles"), F.first("n").alias("n"))
+    rows = tables.stored(texts.mapInArrow(sets, "doc_id bigint, set bigint, n bigint, shingles array<bigint>, vector array<bigint>"), "sets")
+    bodies = rows.filter("shingles IS NOT NULL").groupBy("set").agg(F.first("shingles").alias("shingles"), F.first("n").alias("n"), F.first("vector").alias("vector"))
     links = _all_links(members, tables.stored(bodies, "bodies"))
     groups = components(links)
 
@@ -242,8 +254,11 @@ def _all_links(members: DataFrame, bodies: DataFrame) -> DataFrame:
     part = F.pmod(F.xxhash64("set"), F.col("parts")).cast("int")
     # The home itself goes to every part and so connects them.
     parts = F.when(F.col("set") == F.col("home"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array(part))
-    placed = members.join(sizes, "home").withColumn("part", F.explode(parts))
-    first = tables.stored(_meetings(placed.join(bodies, "set").withColumn("label", F.col("set"))), "near-links")
+    placed = members.join(sizes, "home").withColumn("part", F.explode(parts)).withColumn("label", F.col("set"))
+    # Count vectors go first; only sets with a possible partner follow.
+    near = _meet(placed.join(bodies.select("set", "vector"), "set"), "vector", near_points)
+    first = tables.stored(_meet(near.select("home", "part", F.col("a").alias("set"), F.col("a").alias("label")).join(
+        bodies.select("set", "shingles"), "set"), "shingles", link).select("a", "b"), "near-links")
     large = tables.stored(placed.filter("parts > 1").select("home", "set", "parts").distinct(), "large-homes")
     if not large.limit(1).count():
         return first
@@ -259,7 +274,7 @@ def _all_links(members: DataFrame, bodies: DataFrame) -> DataFrame:
     told = labelled.join(blocks, "home").withColumn("part", part).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     again = (ask.select("home", "part", "block", "set", "label").union(told.select("home", "part", "block", "set", "label")).distinct()
              .withColumn("part", F.col("part") * F.lit(1 << 16) + F.col("block")))
-    return first.union(_meetings(again.join(bodies, "set")))
+    return first.union(_meet(again.join(bodies.select("set", "shingles"), "set"), "shingles", link).select("a", "b"))
 
 
 def without_near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
