@@ -12,9 +12,11 @@ applies:
   absent, null or not an array.
 
 The body is decoded once per reply, before any keyed shuffle, with a narrow
-declared schema (only the fields used; the parser skips the rest). Bodies
-the typed decoder cannot read, which are rare, are classified exactly
-through Spark's VARIANT type; that branch is evaluated only for them.
+declared schema (only the fields used; the parser skips the rest). It is
+read as the only element of an array: the parser stops after the first value
+of a text, and so would accept anything that follows. Bodies without both
+series, which are rare, are classified exactly through Spark's VARIANT type;
+that branch is evaluated only for them.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -24,17 +26,25 @@ BAD_STATUS = "bad_status"
 MALFORMED_JSON = "malformed_json"
 MISSING_SERIES = "missing_series"
 MISSING_CITY = "missing_city"
+MISSING_DATE = "missing_date"
 
-_CORRUPT = "_corrupt_record"
-_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 _NUMERIC_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
 
 
 def _decoded(body: Column, with_time: bool) -> Column:
     time_field = ", time: string" if with_time else ""
-    schema = (f"hourly struct<temperature_2m: array<double>, precipitation: array<double>"
-              f"{time_field}>, {_CORRUPT} string")
-    return F.from_json(body, schema, _OPTIONS)
+    schema = f"array<struct<hourly: struct<temperature_2m: array<double>, precipitation: array<double>{time_field}>>>"
+    return F.from_json(_enclosed(body), schema, _OPTIONS)
+
+
+def _enclosed(body: Column) -> Column:
+    return F.concat(F.lit("["), body, F.lit("]"))
+
+
+def _hourly(decoded: Column, name: str) -> Column:
+    """A field of ``hourly`` of the decoded body, null unless the body is a single value."""
+    return F.when(F.size(decoded) == 1, F.get(decoded, F.lit(0))["hourly"][name])
 
 
 def _non_finite(arr: Column) -> Column:
@@ -48,11 +58,12 @@ def _non_finite(arr: Column) -> Column:
 def _exact_reason(v: Column) -> Column:
     """Exact reason for a body the typed decoder rejected (never null), from
     its VARIANT parse ``v`` (null when the body is not valid JSON)."""
-    is_object = F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
-    hourly_is_object = F.try_variant_get(v, "$.hourly", "map<string,variant>").isNotNull()
+    single = F.size(F.try_variant_get(v, "$", "array<variant>")) == 1
+    is_object = single & F.try_variant_get(v, "$[0]", "map<string,variant>").isNotNull()
+    hourly_is_object = F.try_variant_get(v, "$[0].hourly", "map<string,variant>").isNotNull()
 
     def elements(name: str) -> Column:
-        return F.try_variant_get(v, f"$.hourly.{name}", "array<variant>")
+        return F.try_variant_get(v, f"$[0].hourly.{name}", "array<variant>")
 
     def bad_elements(name: str) -> Column:
         ok = F.forall(elements(name), lambda e: F.is_variant_null(e)
@@ -72,19 +83,16 @@ def _exact_reason(v: Column) -> Column:
 def variant_of_rejected(body: Column, decoded: Column) -> Column:
     """The body parsed as VARIANT, only for bodies the typed decoder rejected
     (null for all others, so the parse runs just for those rows)."""
-    return F.when(decoded.isNotNull() & decoded[_CORRUPT].isNotNull(), F.try_parse_json(body))
+    typed = _hourly(decoded, "temperature_2m").isNotNull() & _hourly(decoded, "precipitation").isNotNull()
+    return F.when(~F.coalesce(typed, F.lit(False)), F.try_parse_json(_enclosed(body)))
 
 
 def body_reason(decoded: Column, variant: Column) -> Column:
     """Why a body cannot be used (null when it can), given its typed decoding
     and, for bodies that decoding rejected, its VARIANT parse."""
-    t = decoded["hourly"]["temperature_2m"]
-    p = decoded["hourly"]["precipitation"]
-    typed_ok = (F.when(_non_finite(t) | _non_finite(p), F.lit(MALFORMED_JSON))
-                .when(t.isNull() | p.isNull(), F.lit(MISSING_SERIES)))
-    return (F.when(decoded.isNull(), F.lit(MALFORMED_JSON))
-            .when(decoded[_CORRUPT].isNull(), typed_ok)
-            .otherwise(_exact_reason(variant)))
+    t, p = _hourly(decoded, "temperature_2m"), _hourly(decoded, "precipitation")
+    return (F.when(t.isNull() | p.isNull(), _exact_reason(variant))
+            .when(_non_finite(t) | _non_finite(p), F.lit(MALFORMED_JSON)))
 
 
 def _with_decoded(df: DataFrame, decoded: Column, body: Column) -> DataFrame:
@@ -110,10 +118,10 @@ def _outcome(df: DataFrame, reason: Column, reason_name: str, with_time: bool) -
     cols = [c for c in df.columns if c not in ("__d", "__v")]
     staged = df.select(*cols, "__d", reason.alias(reason_name))
     ok = F.col(reason_name).isNull()
-    series = [F.when(ok, F.col("__d.hourly.temperature_2m")).alias("temperature_2m"),
-              F.when(ok, F.col("__d.hourly.precipitation")).alias("precipitation")]
+    series = [F.when(ok, _hourly(F.col("__d"), "temperature_2m")).alias("temperature_2m"),
+              F.when(ok, _hourly(F.col("__d"), "precipitation")).alias("precipitation")]
     if with_time:
-        series.append(F.when(ok, F.col("__d.hourly.time")).alias("time_json"))
+        series.append(F.when(ok, _hourly(F.col("__d"), "time")).alias("time_json"))
     return staged.select(*cols, reason_name, *series)
 
 
@@ -136,7 +144,7 @@ def classify(responses: DataFrame, with_time: bool = False) -> DataFrame:
     """
     status_ok = F.coalesce(F.col("status") == 200, F.lit(False))
     d = _decoded(F.when(status_ok, F.col("body")), with_time)
-    staged = _with_decoded(responses, d, F.col("body"))
+    staged = _with_decoded(responses, d, F.when(status_ok, F.col("body")))
     reason = F.when(~status_ok, F.lit(BAD_STATUS)).otherwise(body_reason(F.col("__d"), F.col("__v")))
     return _outcome(staged, reason, "reason", with_time)
 
