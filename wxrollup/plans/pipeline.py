@@ -58,12 +58,12 @@ def run_batch(spark: SparkSession, responses: DataFrame, locations: DataFrame, h
 
     landed = with_document_stats(read_landing(spark, f"{out_dir}/landing", start, end))
     daily = with_city(landed.select("location_id", "obs_date", *metrics_from_stats()), locations)
-    report = format_report(daily)
+    report = format_report(daily, keep=("location_id",))
     export_csv(report, f"{out_dir}/report")
 
     loads, refused = split_loads(report)
     (refused.select(F.lit(None).cast("long").alias("response_id"),
-                    F.lit(None).cast("long").alias("location_id"),
+                    "location_id",
                     F.to_date("Date", "dd-MM-yyyy").alias("obs_date"), "reason")
      .write.mode("append").parquet(f"{out_dir}/rejects"))
     append_history(spark, loads, history_table, skip_existing=skip_existing)

@@ -6,23 +6,25 @@ overwrite), so re-archiving a day never touches other days.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wxrollup import schemas
 
 PARTITION = "obs_date"
 
+#: Tasks that can share the writing of one day.
+DAY_PARTS = 8
+
 
 def write_archive(responses: DataFrame, path: str) -> None:
     """Writes replies under ``path/obs_date=<day>/`` as Parquet, replacing those days.
 
-    Rows are range-partitioned on (obs_date, response_id) first, so each
-    task holds a contiguous slice of days and writes a file for each of
-    them: the file count stays near the task count whatever order the
-    replies arrive in, and a very large day is split over several tasks
-    rather than landing in one.
+    Rows are dealt by day and one of ``DAY_PARTS`` parts of a day, so a day
+    has at most that many files, whatever order the replies arrive in, and a
+    very large day is written by several tasks. The input is read once.
     """
     (responses.select(*[f.name for f in schemas.API_RESPONSES.fields])
-     .repartitionByRange(PARTITION, "response_id")
+     .repartition(PARTITION, F.pmod(F.xxhash64("response_id"), F.lit(DAY_PARTS)))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(PARTITION).parquet(path))
 

@@ -3,9 +3,11 @@
 Jobs that land, archive or export data write under the session's shared
 checkpoint folder (``spark.checkpoint.dir``), which on a cluster is a
 distributed file system every executor sees. Only when the session names no
-such folder (a local session, as in tests) is a local one created and set.
+such folder and runs on this machine alone (as in tests) is a local one created
+and set; on a cluster that is an error, since executors could not share it.
 """
 
+import re
 import tempfile
 import uuid
 
@@ -13,10 +15,12 @@ from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set to a fresh local folder if unset."""
+    """The session's checkpoint folder, set to a fresh local folder if unset in a local session."""
     sc = spark.sparkContext
     base = sc.getCheckpointDir()
     if not base:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="wxrollup-"))
         base = sc.getCheckpointDir()
     return base.rstrip("/")
