@@ -33,7 +33,8 @@ def ratio_rounded(total: Column, n: Column, places: int = 2) -> Column:
     n = n.cast("long")
     num = F.abs(total) * 2 + n * step
     den = n * (2 * step)
-    q = ((num - num % den) / den).cast("long")        # floor((2|t| + s n) / (2 s n))
+    # floor((2|t| + s n) / (2 s n)), divided as integers: doubles lose places above 2**53
+    q = F.when(den > 0, F.call_function("div", num, F.when(den > 0, den)))
     signed = F.when(total < 0, -q).otherwise(q)
     return F.when(n > 0, signed.cast("double") / float(10 ** places))
 

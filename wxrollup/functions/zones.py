@@ -16,10 +16,15 @@ from pyspark.sql import functions as F
 #: Entries of the time-zone files that are not location zones.
 NOT_ZONES = {"localtime", "Factory"}
 
+#: Names that the JVM doesn't know, with another name of the same zone.
+SAME_ZONES = {"ROC": "Asia/Taipei"}
+
 
 def zone_names() -> list[str]:
     """Every IANA zone name known to this Python, plus ``UTC``."""
     names = set(zoneinfo.available_timezones()) - NOT_ZONES
+    if not names:
+        raise RuntimeError("this machine has no time-zone files, so no location's zone could be checked")
     names.add("UTC")
     return sorted(names)
 
@@ -30,7 +35,7 @@ def _jvm_resolvable(spark: SparkSession, names: list[str]) -> list[str]:
     zone_id = spark.sparkContext._jvm.java.time.ZoneId
     known = set(zone_id.getAvailableZoneIds()) | set(zone_id.SHORT_IDS.keySet())
     offset = re.compile(r"^(GMT|UTC|UT)([+-]\d{1,2})?$")
-    return [n for n in names if n in known or offset.match(n)]
+    return [n for n in names if n in known or n in SAME_ZONES or offset.match(n)]
 
 
 def zone_table(spark: SparkSession, column: str = "timezone") -> DataFrame:
@@ -72,4 +77,7 @@ def checked_zone(zone: str = "timezone", flag: str = "zone_ok") -> Column:
     optimizer may fold the guard away and push derived predicates below
     the validity join.
     """
-    return F.when(F.col(flag), F.col(zone)).otherwise(F.lit("UTC"))
+    name = F.col(zone)
+    for alias, same in SAME_ZONES.items():
+        name = F.when(F.col(zone) == alias, F.lit(same)).otherwise(name)
+    return F.when(F.col(flag), name).otherwise(F.lit("UTC"))

@@ -77,8 +77,8 @@ def climate_profiles(daily: DataFrame) -> DataFrame:
     t_cols = [F.col(f"t.`{i}`") for i in months]
     p_cols = [F.col(f"p.`{i}`") for i in months]
     joined = temp.alias("t").join(rain.alias("p"), "location_id")
-    t_mean = sum(F.coalesce(c, F.lit(0.0)) for c in t_cols) / sum(c.isNotNull().cast("int") for c in t_cols)
-    p_mean = sum(F.coalesce(c, F.lit(0.0)) for c in p_cols) / sum(c.isNotNull().cast("int") for c in p_cols)
+    t_mean = F.try_divide(sum(F.coalesce(c, F.lit(0.0)) for c in t_cols), sum(c.isNotNull().cast("int") for c in t_cols))
+    p_mean = F.try_divide(sum(F.coalesce(c, F.lit(0.0)) for c in p_cols), sum(c.isNotNull().cast("int") for c in p_cols))
     return joined.select(
         "location_id",
         *[F.coalesce(c, t_mean, F.lit(0.0)).alias(f"t{i:02d}") for i, c in zip(months, t_cols)],
@@ -171,7 +171,7 @@ def next_day_temperature_forecast(spark: SparkSession, data_dir: str) -> DataFra
     (error of "tomorrow = today") and model_error.
     """
     feats = next_day_features(_daily(spark, data_dir), tables.locations(spark, data_dir))
-    rows = _complete(feats, FORECAST_FEATURES + ["next_avg_temperature"])
+    rows = scratch.materialize(_complete(feats, FORECAST_FEATURES + ["next_avg_temperature"]))
     train, test, _ = _time_split(rows)
     model = _fit_or_none(Pipeline(stages=[
         VectorAssembler(inputCols=FORECAST_FEATURES, outputCol="features"),
@@ -201,7 +201,7 @@ def rain_day_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = next_day_features(_daily(spark, data_dir), tables.locations(spark, data_dir))
     feats = feats.withColumn("temp_range", F.col("Max_temperature") - F.col("Min_temperature")) \
                  .withColumn("label", (F.col("next_total_precipitation") > 0).cast("double"))
-    rows = _complete(feats, RAIN_FEATURES + ["label"])
+    rows = scratch.materialize(_complete(feats, RAIN_FEATURES + ["label"]))
     train, test, _ = _time_split(rows)
     model = _fit_or_none(Pipeline(stages=[
         VectorAssembler(inputCols=RAIN_FEATURES, outputCol="raw"),
@@ -221,7 +221,9 @@ def rain_day_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reading_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores hourly readings against the location's learned pattern for that
-    month and local hour: z = (reading - pattern mean) / pattern std-dev.
+    month and local hour: z = (reading - pattern mean) / pattern std-dev, both
+    taken over the other readings of the pattern, so that an absurd value
+    cannot hide itself.
 
     The pattern statistics are window aggregates over (location, month,
     local hour): one document per location-day means such a group holds at
@@ -235,10 +237,22 @@ def reading_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     r = r.where(F.col("reading_time").isNotNull() & F.col("temperature_2m").isNotNull()).select(
         "location_id", "obs_date", "pos", "temperature_2m",
         F.month("reading_time").alias("month"), F.hour("reading_time").alias("hour"))
-    w = Window.partitionBy("location_id", "month", "hour")
-    n, mean, sd = F.count("*").over(w), F.avg("temperature_2m").over(w), F.stddev_samp("temperature_2m").over(w)
-    j = r.select("*", n.alias("n"), mean.alias("mean"), sd.alias("sd"))
-    scored = F.when((F.col("n") >= MIN_PATTERN_READINGS) & (F.col("sd") > 0),
-                    (F.col("temperature_2m") - F.col("mean")) / F.col("sd"))
+    return pattern_scores(r)
+
+
+def pattern_scores(readings: DataFrame) -> DataFrame:
+    """Scores readings (location_id, obs_date, pos, temperature_2m, month, hour) against the others of their pattern."""
+    order = Window.partitionBy("location_id", "month", "hour").orderBy("obs_date", "pos")
+    sides = (order.rowsBetween(Window.unboundedPreceding, -1), order.rowsBetween(1, Window.unboundedFollowing))
+    x = F.col("temperature_2m")
+
+    def others(value: Column) -> Column:
+        return sum(F.coalesce(F.sum(value).over(side), F.lit(0.0)) for side in sides)
+
+    sums = readings.select("*", others(F.lit(1.0)).alias("n"), others(x).alias("s"), others(x * x).alias("q"))
+    mean = F.try_divide(F.col("s"), F.col("n"))
+    spread = F.sqrt(F.greatest(F.try_divide(F.col("q") - F.col("s") * mean, F.col("n") - 1), F.lit(0.0)))
+    j = sums.withColumns({"mean": mean, "sd": spread})
+    scored = F.when((F.col("n") >= MIN_PATTERN_READINGS - 1) & (F.col("sd") > 1e-6), F.try_divide(x - F.col("mean"), F.col("sd")))
     return j.select("location_id", "obs_date", "pos", "temperature_2m",
                     F.round("mean", 2).alias("expected"), F.round(scored, 3).alias("z_score"))

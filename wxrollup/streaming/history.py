@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxrollup.operators.summary import format_report, metrics_from_stats, with_city, with_document_stats
-from wxrollup.operators.validate import MISSING_CITY, decode_body
+from wxrollup.operators.validate import MISSING_CITY, MISSING_DATE, decode_body
 from wxrollup.schemas import REPORT_COLUMNS
 from wxrollup.sources.history import KEY, append_history, ensure_table
 from wxrollup.sources.landing import is_landed_document, landed_day, landed_location
@@ -20,9 +20,10 @@ def landing_rows(landings: DataFrame, locations: DataFrame) -> tuple[DataFrame,
         "path", "landed_at", landed_location(F.col("path")).alias("location_id"),
         landed_day(F.col("path")).alias("obs_date"), "content")
     d = decode_body(files, body="content")
-    invalid = d.where(F.col("body_reason").isNotNull()).select(
-        "path", "landed_at", F.col("body_reason").alias("reason"))
-    ok = with_document_stats(d.where(F.col("body_reason").isNull()))
+    # A name such as weather_date-2024-02-30.json has the form of a day and isn't one.
+    reason = F.coalesce("body_reason", F.when(F.col("obs_date").isNull(), F.lit(MISSING_DATE)))
+    invalid = d.where(reason.isNotNull()).select("path", "landed_at", reason.alias("reason"))
+    ok = with_document_stats(d.where(reason.isNull()))
     daily = with_city(ok.select("path", "landed_at", "location_id", "obs_date", *metrics_from_stats()),
                       locations)
     report = format_report(daily, keep=("path", "landed_at"))

@@ -68,6 +68,8 @@ def polling_sessions(replies: DataFrame) -> DataFrame:
 def fetch_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Runs the polling-session view over the reply table and returns its result."""
     base = out_dir or scratch.run_dir(spark, "fetch_sessions")
+    # Each task merges its own fetches first, so a location polled all day sends sessions, not fetches.
+    spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
     _run_complete(polling_sessions(reply_stream(spark, data_dir)), f"{base}/sessions", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/sessions")
 
