@@ -11,10 +11,11 @@ Only connections matter to the result, so pairs that are already connected
 are not verified again, and equal sets take part once.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -116,6 +117,11 @@ def count_vector(shingles: np.ndarray) -> np.ndarray:
     return np.bincount((shingles >> np.uint64(40)).astype(np.int64) % GROUPS, minlength=GROUPS)
 
 
+def pack_vector(vector: np.ndarray) -> np.ndarray:
+    """A count vector as 16-bit counts, four to a 64-bit integer; larger counts are lowered alike for all."""
+    return np.minimum(vector, 0xFFFF).astype(np.uint16).view(np.int64)
+
+
 def link(ids: list[int], sets: list[np.ndarray], labels: list[int], percent: int = PERCENT) -> list[tuple[int, int]]:
     """Links that connect all linked sets among ``sets``, as pairs of ids; sets with equal labels are connected already."""
     first: dict[int, int] = {}
@@ -138,7 +144,7 @@ def link(ids: list[int], sets: list[np.ndarray], labels: list[int], percent: int
 
 def near_points(ids: list[int], vectors: list[np.ndarray], labels: list[int]) -> list[tuple[int, int]]:
     """Those of ``ids`` whose count vectors leave room for a link with another one, paired with themselves."""
-    points = np.array(vectors, dtype=np.int32)
+    points = np.array([v.view(np.uint16) for v in vectors], dtype=np.int32)
     tree = CountTree(points)
     return [(i, i) for i, point in zip(ids, points, strict=True) if len(tree.partners(point)) > 1]
 
@@ -201,34 +207,19 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     homes = tables.stored(homes, "homes")
     members = homes.union(homes.select("home", F.col("home").alias("set")).distinct())
 
-    # A filter of fixed size tells tasks which sets to send; the few others it lets through find no home.
-    bit = F.pmod(F.col("set"), F.lit(FILTER_BITS))
-    blocks = (members.select("set").distinct().groupBy(F.shiftright(bit, 15).alias("k"))
-              .agg(F.bitmap_construct_agg(bit % (1 << 15)).alias("bits")).collect())
-    bits = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
-    for row in blocks:
-        bits[row["k"] << 12:(row["k"] + 1) << 12] = np.frombuffer(row["bits"], dtype=np.uint8)
-    wanted = spark.sparkContext.broadcast(bits)
+    wanted = _filter(members)
 
-    def sets(batches):
-        kind, seen = pa.schema([("doc_id", pa.int64()), ("set", pa.int64()), ("n", pa.int64()), ("shingles", pa.list_(pa.int64())), ("vector", pa.list_(pa.int64()))]), set()
-        for batch in batches:
-            ids = batch.column("doc_id")
-            for at in range(0, len(ids), 1000):
-                found = shingle_sets(batch.column("text").slice(at, 1000).to_pylist())
-                own = np.array([set_id(s) for s in found], dtype=np.uint64).view(np.int64)
-                place = own % FILTER_BITS
-                hit = wanted.value[place >> 3] >> (place & 7).astype(np.uint8) & 1
-                send = [s.view(np.int64) if h and len(s) and (k not in seen and not seen.add(k)) else None
-                        for s, h, k in zip(found, hit, own.tolist(), strict=True)]
-                yield pa.RecordBatch.from_arrays([ids.slice(at, 1000), pa.array(own), pa.array([len(s) for s in found]),
-                                                  pa.array(send, pa.list_(pa.int64())),
-                                                  pa.array([None if s is None else count_vector(s.view(np.uint64)) for s in send], pa.list_(pa.int64()))],
-                                                 schema=kind)
-
-    rows = tables.stored(texts.mapInArrow(sets, "doc_id bigint, set bigint, n bigint, shingles array<bigint>, vector array<bigint>"), "sets")
-    bodies = rows.filter("shingles IS NOT NULL").groupBy("set").agg(F.first("shingles").alias("shingles"), F.first("n").alias("n"), F.first("vector").alias("vector"))
-    links = _all_links(members, tables.stored(bodies, "bodies"))
+    def points(batches):
+        seen = set()
+        for ids, found, own, hit in _selected(batches, "doc_id", wanted.value):
+            send = [pack_vector(count_vector(s)) if h and len(s) and (k not in seen and not seen.add(k)) else None
+                    for s, h, k in zip(found, hit, own.tolist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([ids, pa.array(own), pa.array([len(s) for s in found], pa.int64()),
+                                              pa.array(send, pa.list_(pa.int64()))], ["doc_id", "set", "n", "vector"])
+
+    rows = tables.stored(texts.mapInArrow(points, "doc_id bigint, set bigint, n bigint, vector array<bigint>"), "sets")
+    vectors = rows.filter("vector IS NOT NULL").groupBy("set").agg(F.first("vector").alias("vector"), F.first("n").alias("n"))
+    links = _all_links(members, tables.stored(vectors, "points"), texts)
     groups = components(links)
 
     lowest = rows.groupBy("set").agg(F.min("doc_id").alias("lowest"))
@@ -242,24 +233,63 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
             .union(empty.select("doc_id", "n", "set", "doc_id")))
 
 
-def _all_links(members: DataFrame, bodies: DataFrame) -> DataFrame:
+def _filter(sets: DataFrame) -> Broadcast:
+    """A bit table of fixed size that tells tasks which sets to send; the few others it lets through meet none."""
+    bit = F.pmod(F.col("set"), F.lit(FILTER_BITS))
+    blocks = (sets.select("set").distinct().groupBy(F.shiftright(bit, 15).alias("k"))
+              .agg(F.bitmap_construct_agg(bit % (1 << 15)).alias("bits")).collect())
+    bits = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
+    for row in blocks:
+        bits[row["k"] << 12:(row["k"] + 1) << 12] = np.frombuffer(row["bits"], dtype=np.uint8)
+    return sets.sparkSession.sparkContext.broadcast(bits)
+
+
+def _selected(batches: Iterator[pa.RecordBatch], column: str, bits: np.ndarray) -> Iterator[tuple]:
+    """For some rows at a time: a column, the shingle sets of the texts, their ids and whether a bit table has them."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, 500):
+            found = shingle_sets(batch.column("text").slice(at, 500).to_pylist())
+            own = np.array([set_id(s) for s in found], dtype=np.uint64).view(np.int64)
+            place = own % FILTER_BITS
+            yield batch.column(column).slice(at, 500), found, own, bits[place >> 3] >> (place & 7).astype(np.uint8) & 1
+
+
+def _bodies(texts: DataFrame, sets: DataFrame) -> DataFrame:
+    """set and shingles of the given sets, read from the texts again."""
+    wanted = _filter(sets)
+
+    def run(batches):
+        seen = set()
+        for _, found, own, hit in _selected(batches, "text", wanted.value):
+            send = [(k, s.view(np.int64)) for s, h, k in zip(found, hit, own.tolist(), strict=True)
+                    if h and len(s) and (k not in seen and not seen.add(k))]
+            yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in send], pa.int64()), pa.array([x for _, x in send], pa.list_(pa.int64()))],
+                                             ["set", "shingles"])
+
+    return (texts.select("text").mapInArrow(run, "set bigint, shingles array<bigint>").join(sets.distinct(), "set", "left_semi")
+            .groupBy("set").agg(F.first("shingles").alias("shingles")))
+
+
+def _all_links(members: DataFrame, vectors: DataFrame, texts: DataFrame) -> DataFrame:
     """Links that connect all linked sets meeting at any home.
 
     A home with more shingles than MEETING_SHINGLES is split into parts. What
     its parts can't settle is settled afterwards: the sets outside the home's
     largest group meet every part again.
     """
-    sizes = (members.join(bodies.select("set", "n"), "set").groupBy("home").agg(F.sum("n").alias("total"), F.max("n").alias("longest"))
+    sizes = (members.join(vectors.select("set", "n"), "set").groupBy("home").agg(F.sum("n").alias("total"), F.max("n").alias("longest"))
              .select("home", F.ceil(F.col("total") / F.greatest(F.lit(MEETING_SHINGLES), 8 * F.col("longest"))).cast("int").alias("parts")))
     part = F.pmod(F.xxhash64("set"), F.col("parts")).cast("int")
     # The home itself goes to every part and so connects them.
     parts = F.when(F.col("set") == F.col("home"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array(part))
     placed = members.join(sizes, "home").withColumn("part", F.explode(parts)).withColumn("label", F.col("set"))
     # Count vectors go first; only sets with a possible partner follow.
-    near = _meet(placed.join(bodies.select("set", "vector"), "set"), "vector", near_points)
-    first = tables.stored(_meet(near.select("home", "part", F.col("a").alias("set"), F.col("a").alias("label")).join(
-        bodies.select("set", "shingles"), "set"), "shingles", link).select("a", "b"), "near-links")
-    large = tables.stored(placed.filter("parts > 1").select("home", "set", "parts").distinct(), "large-homes")
+    near = tables.stored(_meet(placed.join(vectors.select("set", "vector"), "set"), "vector", near_points)
+                         .select("home", "part", F.col("a").alias("set"), F.col("a").alias("label")), "near-points")
+    split = placed.filter("parts > 1")
+    bodies = tables.stored(_bodies(texts, near.select("set").union(split.select("set"))), "bodies")
+    first = tables.stored(_meet(near.join(bodies, "set"), "shingles", link).select("a", "b"), "near-links")
+    large = tables.stored(split.select("home", "set", "parts").distinct(), "large-homes")
     if not large.limit(1).count():
         return first
     labelled = large.join(components(first).withColumnRenamed("node", "set"), "set", "left").withColumn("label", F.coalesce("component", "set"))
@@ -274,7 +304,7 @@ def _all_links(members: DataFrame, bodies: DataFrame) -> DataFrame:
     told = labelled.join(blocks, "home").withColumn("part", part).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     again = (ask.select("home", "part", "block", "set", "label").union(told.select("home", "part", "block", "set", "label")).distinct()
              .withColumn("part", F.col("part") * F.lit(1 << 16) + F.col("block")))
-    return first.union(_meet(again.join(bodies.select("set", "shingles"), "set"), "shingles", link).select("a", "b"))
+    return first.union(_meet(again.join(bodies, "set"), "shingles", link).select("a", "b"))
 
 
 def without_near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:

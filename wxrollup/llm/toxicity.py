@@ -26,6 +26,9 @@ MOST_CANDIDATES = 100_000
 
 FOLDS, HELD_OUT_FOLD = 5, 0
 
+#: Texts whose words are held in memory together.
+TEXTS_AT_ONCE = 200
+
 #: Lengths, in bytes, of the beginnings of words that can be learned.
 LENGTHS = (3, 4, 5, 6, 7, 8, 10)
 
@@ -138,7 +141,7 @@ def beginnings(texts: list, model: np.ndarray, known: dict) -> tuple[np.ndarray,
         extra, extra_of = [], []
         for at, token in disguised(data):
             if token not in known:
-                if len(known) > 200_000:
+                if len(known) > 50_000:
                     known.clear()
                 known[token] = restore(token, model).encode()
             extra.append(known[token])
@@ -172,6 +175,10 @@ class Detector:
 
     def features(self, texts: list, known: dict) -> np.ndarray:
         """How often each weighed beginning occurs in each text, dampened."""
+        parts = [self._features(texts[at:at + TEXTS_AT_ONCE], known) for at in range(0, len(texts), TEXTS_AT_ONCE)]
+        return np.concatenate(parts) if parts else np.zeros((0, len(self.codes)), dtype=np.float32)
+
+    def _features(self, texts: list, known: dict) -> np.ndarray:
         codes, owners, _ = beginnings(texts, self.model, known)
         x = np.zeros((len(texts), len(self.codes)), dtype=np.float32)
         if len(self.codes):
@@ -228,8 +235,13 @@ def train(rows: DataFrame, counts: np.ndarray) -> Detector:
         pairs = np.unique(np.rec.fromarrays([owners, codes])) if len(codes) else np.rec.fromarrays([owners, codes])
         return pairs["f0"], pairs["f1"]
 
-    def common(batches):
+    def some(batches):
         for batch in batches:
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                yield batch.slice(at, TEXTS_AT_ONCE)
+
+    def common(batches):
+        for batch in some(batches):
             codes, n = np.unique(distinct(batch)[1], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(n)], ["code", "n"])
 
@@ -245,7 +257,7 @@ def train(rows: DataFrame, counts: np.ndarray) -> Detector:
         return Detector(model, only, np.empty(0), prior)
 
     def by_label(batches):
-        for batch in batches:
+        for batch in some(batches):
             owners, codes = distinct(batch, only)
             y = batch.column("y").to_numpy()[owners]
             found, place = np.unique(codes, return_inverse=True)
