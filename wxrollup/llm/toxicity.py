@@ -206,12 +206,17 @@ def _evidence(positive: np.ndarray, negative: np.ndarray, n: int, m: int) -> np.
 
 def _weigh(x: np.ndarray, y: np.ndarray, steps: int = 30, shrink: float = 0.2) -> tuple[np.ndarray, float]:
     """Logistic regression by Newton's method with an L2 penalty."""
-    z = np.column_stack([x.astype(float), np.ones(len(x))])
-    w, penalty = np.zeros(z.shape[1]), np.full(z.shape[1], shrink)
+    width = x.shape[1] + 1
+    w, penalty = np.zeros(width), np.full(width, shrink)
     penalty[-1] = 1e-3
     for _ in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(z @ w, -30, 30)))
-        change = np.linalg.solve((z * (p * (1 - p))[:, None]).T @ z + np.diag(penalty), z.T @ (y - p) - penalty * w)
+        curve, slope = np.diag(penalty), -penalty * w
+        for at in range(0, len(x), 1000):                    # a block at a time, to keep the copies small
+            z = np.column_stack([x[at:at + 1000].astype(float), np.ones(len(x[at:at + 1000]))])
+            p = 1 / (1 + np.exp(-np.clip(z @ w, -30, 30)))
+            curve = curve + (z * (p * (1 - p))[:, None]).T @ z
+            slope = slope + z.T @ (y[at:at + 1000] - p)
+        change = np.linalg.solve(curve, slope)
         w += change
         if np.abs(change).max() < 1e-6:
             break
