@@ -19,6 +19,10 @@ from wxrollup.llm import tables
 #: Pages that one template is deduced from, about; larger hosts are dealt into parts of this size.
 TEMPLATE_PAGES = 200
 
+#: The hosts with most pages, so many at most, are dealt over several tasks. The list is broadcast; it never
+#: changes how many pages a task holds.
+MOST_CROWDED = 10_000
+
 #: A class belongs to the template if it is found on this share of the pages.
 LEAST_SUPPORT = 0.5
 
@@ -118,8 +122,10 @@ def extract(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> DataFrame
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1)), F.lit(""))
     rows = pages.select("page_id", "url", "html").withColumn("host", host)
-    parts = rows.groupBy("host").agg(F.ceil(F.count("*") / template_pages).cast("int").alias("parts"))
-    dealt = rows.join(parts, "host").withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.col("parts")))
+    crowded = (rows.groupBy("host").count().filter(F.col("count") > template_pages).orderBy(F.desc("count"), "host").limit(MOST_CROWDED)
+               .select("host", F.ceil(F.col("count") / template_pages).cast("int").alias("parts")))
+    part = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("parts", F.lit(1)))
+    dealt = rows.join(F.broadcast(crowded), "host", "left").withColumn("part", part)
     schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string()), ("n_chars", pa.int64())])
 
     def finish(held):
@@ -131,7 +137,7 @@ def extract(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> DataFrame
         key, held = None, []
         for batch in batches:
             for host, part, *page in zip(*(batch.column(c) for c in ("host", "part", "page_id", "url", "html")), strict=True):
-                if key != (here := (host.as_py(), part.as_py())):
+                if key != (here := (host.as_py(), part.as_py())) or len(held) >= 2 * template_pages:
                     if held:
                         yield finish(held)
                     key, held = here, []
@@ -139,7 +145,7 @@ def extract(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> DataFrame
         if held:
             yield finish(held)
 
-    ordered = dealt.repartition("host", "part").sortWithinPartitions("host", "part")
+    ordered = dealt.repartition("host", "part").sortWithinPartitions("host", "part", "page_id")
     return ordered.select("host", "part", "page_id", "url", "html").mapInArrow(run, "page_id bigint, url string, text string, n_chars bigint")
 
 
