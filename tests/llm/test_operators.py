@@ -8,6 +8,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from wxrollup.llm import (chat, decontaminate, fingerprints, jaccard, lines, packing, pages, quality, shingles, tables, toxicity,
@@ -166,6 +167,13 @@ def test_fingerprints(spark):
     assert like["a"] == 1 and like["b"] > 0.4 > 0.1 >= like["c"] and like["d"] == 0 and like["e"]
 
 
+def test_edit_distance_skips_shared_ends(spark):
+    pairs = [("abcabc", "abc"), ("", "xy"), ("same", "same"), ("kitten sitting", "sitting kitten"), ("aXbYc" * 9, "aXbZc" * 9), ("añb", "anb"), ("aaaa", "aaa")]
+    df = spark.createDataFrame(pairs, "a string, b string")
+    got = df.select(lines.edit_distance(F.col("a"), F.col("b"), F.lit(9)).alias("d"), F.levenshtein("a", "b", 9).alias("want")).collect()
+    assert [r["d"] for r in got] == [r["want"] for r in got]
+
+
 def test_repeated_lines_stay_once(spark):
     long, other = " ".join(words(1, 40)), " ".join(words(2, 30))
     near = long[:-1] + "z"
