@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from builders import body, locations
 from wxrollup.operators.validate import classify
 from wxrollup.plans.locations import plan_requests
-from wxrollup.plans.pipeline import extract
+from wxrollup.plans.pipeline import extract, run_previous_day
 
 def test_fetch_archive_and_classify(spark):
     # Replies made up for the test, keyed by the requested day. The transport
@@ -32,7 +32,30 @@ def test_fetch_archive_and_classify(spark):
                    "&hourly=temperature_2m,precipitation&start_date=2024-01-01&end_date=2024-01-01"
                    "&timezone=Asia/Kolkata")
     archive = os.path.join(tempfile.mkdtemp(prefix="wxrollup-fetch-"), "archive")
-    replies = extract(spark, reqs, archive, transport=fake_transport, partitions=2)
+    replies = extract(spark, reqs, archive, transport=fake_transport, partitions=2, wait=0.0)
     got = {r.obs_date.day: r.reason for r in classify(replies).collect()}
     assert got == {1: None, 2: "bad_status", 3: "bad_status", 4: "bad_status", 5: "bad_status"}
-    assert replies.select("response_id").distinct().count() == 5
+    attempts = {r.obs_date.day: r["count"] for r in replies.groupBy("obs_date").count().collect()}
+    assert attempts == {1: 1, 2: 1, 3: 3, 4: 3, 5: 3}                    # only failures that may pass are repeated
+
+
+def test_scheduled_run_loads_yesterday_once(spark):
+    good = body([20.0, 22.0], [0.0, 0.4])            # made up for the test
+
+    def fake_transport(url, timeout):
+        return 200, good, None
+
+    locs = locations(spark, [(1, "Mumbai", 19.07, 72.88, "Asia/Kolkata"), (2, "Apia", -13.8, -171.8, "Pacific/Apia"),
+                             (3, "Honolulu", 21.3, -157.9, "Pacific/Honolulu")])
+    as_of = dt.datetime(2024, 6, 1, 6, 0, tzinfo=dt.timezone.utc)
+    table = f"scheduled_{os.getpid()}"
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    try:
+        for _ in range(2):                           # the second run finds its days loaded
+            out = tempfile.mkdtemp(prefix="wxrollup-scheduled-")
+            history = run_previous_day(spark, locs, table, out, as_of, fake_transport, skip_existing=True)
+            got = {(r.City, r.Date, r.Avg_temperature) for r in history.collect()}
+            assert history.count() == 3
+            assert got == {("Mumbai", "31-05-2024", "21.0°C"), ("Apia", "31-05-2024", "21.0°C"), ("Honolulu", "30-05-2024", "21.0°C")}
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")

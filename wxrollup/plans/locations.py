@@ -139,6 +139,13 @@ def plan_requests(locations: DataFrame, start: dt.date, end: dt.date, base: str
         base, F.col("latitude"), F.col("longitude"), F.col("obs_date"), F.col("timezone")).alias("url"))
 
 
+def plan_previous_day(locations: DataFrame, as_of: dt.datetime, base: str = DEFAULT_BASE_URL) -> DataFrame:
+    """One request per requestable location, for its local yesterday at ``as_of``."""
+    days = local_days(locations, as_of).select("location_id", F.col("previous_day").alias("obs_date"))
+    return requestable(locations).join(days, "location_id").select("location_id", "obs_date", request_url(
+        base, F.col("latitude"), F.col("longitude"), F.col("obs_date"), F.col("timezone")).alias("url"))
+
+
 def request_table(spark: SparkSession, data_dir: str, start: dt.date = REQUEST_START,
                   end: dt.date = REQUEST_END, base: str = DEFAULT_BASE_URL) -> DataFrame:
     """Request URL for every valid location and every day of a range."""

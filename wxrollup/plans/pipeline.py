@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wxrollup.operators.choose import chosen
 from wxrollup.operators.summary import format_report, metrics_from_stats, with_city, with_document_stats
 from wxrollup.operators.validate import classify
+from wxrollup.plans.locations import plan_previous_day
 from wxrollup.sources.archive import read_archive, write_archive
 from wxrollup.sources.csv_reports import export_csv, scan_export_lines
 from wxrollup.sources.fetch import Transport, fetch
@@ -22,13 +23,13 @@ from wxrollup.sources.landing import read_landing, write_landing
 
 
 def extract(spark: SparkSession, requests: DataFrame, archive_dir: str, transport: Transport | None = None,
-            partitions: int | None = None) -> DataFrame:
-    """Fetches every request once and archives the replies by obs_date.
+            partitions: int | None = None, retries: int = 2, wait: float = 2.0) -> DataFrame:
+    """Fetches every request, with retries, and archives the replies by obs_date.
 
     Returns the archive read back: downstream work replays what was
     received instead of fetching again on a retried task.
     """
-    write_archive(fetch(requests, transport, partitions=partitions), archive_dir)
+    write_archive(fetch(requests, transport, partitions=partitions, retries=retries, wait=wait), archive_dir)
     return read_archive(spark, archive_dir)
 
 
@@ -70,6 +71,20 @@ def run_batch(spark: SparkSession, responses: DataFrame, locations: DataFrame, h
     return spark.table(history_table)
 
 
+def run_previous_day(spark: SparkSession, locations: DataFrame, history_table: str, out_dir: str,
+                     as_of: dt.datetime, transport: Transport | None = None, partitions: int | None = None,
+                     skip_existing: bool = False, wait: float = 2.0) -> DataFrame:
+    """The scheduled run: fetches each location's local yesterday at ``as_of`` and loads it.
+
+    The replies as received go to ``fetched/`` of ``out_dir``; the rest is
+    :func:`run_batch`. Returns the history table.
+    """
+    requests = plan_previous_day(locations, as_of)
+    replies = extract(spark, requests, f"{out_dir}/fetched", transport, partitions, wait=wait)
+    day = as_of.astimezone(dt.timezone.utc).date()          # a local yesterday is at most two days before it
+    return run_batch(spark, replies, locations, history_table, out_dir, day - dt.timedelta(days=2), day, skip_existing)
+
+
 def load_exports(spark: SparkSession, lines: DataFrame, history_table: str, out_dir: str) -> DataFrame:
     """Loads report CSV export folders into the history, one folder per load.
 

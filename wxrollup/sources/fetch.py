@@ -1,7 +1,7 @@
 """Fetching forecast-API replies on the executors.
 
-Each request row (location_id, obs_date, url) is fetched once by the task
-that holds it; the number of partitions bounds how many requests run at
+Each request row (location_id, obs_date, url) is fetched by the task that
+holds it, again after a failure that may pass, and every attempt is a reply; the number of partitions bounds how many requests run at
 the same time. The transport is a parameter: by default a plain HTTP GET
 with a timeout, in tests a function returning prepared replies. Spark may
 run a task again (retries, recomputation), so fetched replies must be
@@ -11,6 +11,7 @@ them.
 
 import datetime as dt
 import hashlib
+import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -37,15 +38,23 @@ def http_get(url: str, timeout: float) -> tuple[int | None, str | None, str | No
         return None, None, str(e)
 
 
+def may_pass(status: int | None) -> bool:
+    """Whether a request is worth repeating: no reply, too many requests, or a server error."""
+    return status is None or status == 429 or status >= 500
+
+
 def _reply_id(url: str, fetched_at: dt.datetime) -> int:
     digest = hashlib.blake2b(f"{url}|{fetched_at.isoformat()}".encode(), digest_size=8).digest()
     return int.from_bytes(digest, "big") >> 1
 
 
 def fetch(requests: DataFrame, transport: Transport | None = None, timeout: float = 30.0,
-          partitions: int | None = None) -> DataFrame:
+          partitions: int | None = None, retries: int = 2, wait: float = 2.0) -> DataFrame:
     """Replies for every request, with the schema of ``api_responses``.
 
+    A request whose failure may pass is repeated up to ``retries`` times,
+    ``wait`` seconds apart; each attempt is a row of its own.
+
     ``partitions`` (if given) spreads the requests over that many tasks,
     which is also the number of requests in flight at once.
     """
@@ -56,9 +65,14 @@ def fetch(requests: DataFrame, transport: Transport | None = None, timeout: floa
         for pdf in batches:
             out = []
             for loc, day, url in zip(pdf["location_id"], pdf["obs_date"], pdf["url"]):
-                status, body, error = get(url, timeout)
-                at = dt.datetime.now(dt.timezone.utc)
-                out.append((_reply_id(url, at), loc, day, status, body, error, at))
+                for attempt in range(retries + 1):
+                    if attempt:
+                        time.sleep(wait)
+                    status, body, error = get(url, timeout)
+                    at = dt.datetime.now(dt.timezone.utc)
+                    out.append((_reply_id(url, at), loc, day, status, body, error, at))
+                    if not may_pass(status):
+                        break
             frame = pd.DataFrame(out, columns=columns)
             frame["status"] = frame["status"].astype("Int32")
             yield frame
