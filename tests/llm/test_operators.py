@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 from wxrollup.llm import (chat, decontaminate, fingerprints, jaccard, lines, packing, pages, quality, shingles, tables, toxicity,
                           warc)
+from wxrollup.llm.components import components
 
 DOCUMENT = "doc_id long, text string"
 
@@ -184,6 +185,23 @@ def test_repeated_lines_stay_once(spark):
     assert (got[3]["text"], got[3]["removed_lines"]) == ("", 1) and got[4]["text"] is None and got[5]["text"] == "" and got[1]["place"] == "k"
 
 
+def test_nearly_equal_lines_match_brute_force(spark):
+    r, texts = random.Random(3), []
+    for i in range(60):
+        base = words(i, r.randint(6, 50))
+        for _ in range(3):
+            line = list(base)
+            for k in r.sample(range(len(line)), r.randint(0, 1 + len(line) // 10)):
+                line[k] = line[k][1:] + "x"
+            texts.append(" ".join(line))
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCUMENT)
+    pairs = docs.selectExpr("doc_id AS a", "text AS s").crossJoin(docs.selectExpr("doc_id AS b", "text AS t")).filter(
+        "a < b AND levenshtein(s, t) <= floor(greatest(length(s), length(t)) * 0.1)")
+    later = {r["node"] for r in components(pairs).filter("node != component").collect()}
+    gone = {r["doc_id"] for r in lines.without_repeated_lines(docs).filter("removed_lines = 1").collect()}
+    assert len(later) > 90 and gone == later
+
+
 # Benchmark matching
 
 def test_benchmark_items_are_found_with_edits(spark):
