@@ -202,6 +202,13 @@ def test_nearly_equal_lines_match_brute_force(spark):
     assert len(later) > 90 and gone == later
 
 
+def test_copies_of_lines_without_spaces_go(spark):
+    script, row = "本网站的所有内容均受版权保护", "\t".join(words(3, 12))
+    rows = [(1, f"{script}\n{row}\nok then"), (2, f"{script}\n{row[:-1]}z\nok then"), (3, f"a b c d e\n{script}"), (4, "a b c d e")]
+    got = {r["doc_id"]: r["text"] for r in lines.without_repeated_lines(spark.createDataFrame(rows, DOCUMENT)).collect()}
+    assert got == {1: rows[0][1], 2: "ok then", 3: "a b c d e", 4: ""}
+
+
 # Benchmark matching
 
 def test_benchmark_items_are_found_with_edits(spark):
