@@ -104,6 +104,12 @@ def test_article_is_extracted_without_furniture(spark):
     assert got == {0: (t := "T&t\none two three\nfour"), 1: t, 2: t, 9: "", 10: "plain < text"}
 
 
+def test_template_texts_go_and_class_words_hide_no_article():
+    page = lambda i: (f'<html><body class="no-sidebar"><article class="comments-open"><p>{" ".join(words(i, 30))}</p><div>All prices with tax</div>'
+                      f'<p>{" ".join(words(50 + i, 9))}</p><div class="share">Send</div></article></body></html>')
+    assert pages.main_texts([page(i) for i in range(5)]) == [" ".join(words(i, 30)) + "\n" + " ".join(words(50 + i, 9)) for i in range(5)]
+
+
 # Toxicity and quality
 
 def test_disguised_words_are_restored(spark):

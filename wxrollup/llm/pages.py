@@ -1,9 +1,10 @@
 """Main text of web pages, by the template that pages of a host share.
 
-Elements of all pages of a host that occur equally often on each page belong
-to one equivalence class. Classes found on most pages nest into the host's
-template; what the template's elements hold are its slots. The slot with the
-article is extracted from every page, without the furniture inside it.
+Elements and texts of all pages of a host that occur equally often on each
+page belong to one equivalence class. Classes found on most pages are the
+host's template, and texts in them are furniture, as is what stands in
+elements such as nav. All other text is the article's; where article or main
+elements hold most of it, what stands outside them goes too.
 """
 
 import re
@@ -26,11 +27,15 @@ MOST_CROWDED = 10_000
 #: A class belongs to the template if it is found on this share of the pages.
 LEAST_SUPPORT = 0.5
 
-#: Elements that can hold a slot; others only part blocks or mark words inside them.
+#: Fewer different pages don't show which texts are the template's.
+LEAST_PAGES = 3
+
+#: Elements that hold blocks; others only part blocks or mark words inside them.
 CONTAINERS = frozenset("body main article section div header footer nav aside form table ul ol dl figure".split())
 BLOCKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li tr td th dt dd pre blockquote figcaption caption hr html head title".split())
 
-#: Elements and words of classes, ids and roles that are never part of an article.
+#: Elements that are never part of an article, and words of classes, ids and roles that hint at such elements. Where an
+#: element holds most of a page's text, its words say nothing.
 FURNITURE = frozenset("nav header footer aside form button select textarea iframe noscript template svg head title".split())
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement banner sponsor sponsored promo cookie cookies consent notice notices popup modal menu nav navbar "
@@ -39,20 +44,24 @@ FURNITURE_WORDS = frozenset(
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>|[^<]+|<",
                     re.DOTALL | re.IGNORECASE)
+_ARTICLE = re.compile(r"/(article|main)(?=[./]|$)")
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
 
 def elements(html: str | None) -> list[tuple[str, bool, str]]:
-    """The text blocks of a page in order: path of containers, whether furniture holds them, text.
+    """The containers and text blocks of a page in order: path of containers, whether furniture holds them, text.
 
-    White space inside a block is one space; blocks without text are left out.
+    White space inside a block is one space; a container has an empty text.
     An element that is never closed ends with the container around it.
     """
-    stack, out, words = [("", "", False)], [], []
+    stack, out, words = [("", "", False, ())], [], []            # name, path, in furniture, numbers of the hinted elements around
+    held: list[int] = []                                     # characters in each hinted element
 
     def close():
         if text := " ".join(unescape("".join(words)).split()):
-            out.append((stack[-1][1], stack[-1][2], text))
+            out.append((*stack[-1][1:], text))
+            for k in stack[-1][3]:
+                held[k] += len(text)
         words.clear()
 
     for token in _TOKEN.finditer(html or ""):
@@ -71,47 +80,49 @@ def elements(html: str | None) -> list[tuple[str, bool, str]]:
                     del stack[place:]
             elif (name in CONTAINERS or name in FURNITURE) and not token[4].endswith("/"):
                 marks = sorted({w for m in _NAMES.finditer(token[4]) for w in re.split(r"[^a-z0-9]+", (m[2] or m[3] or m[4] or "").lower()) if w})
-                hidden = stack[-1][2] or name in FURNITURE or not FURNITURE_WORDS.isdisjoint(marks)
-                stack.append((name, f"{stack[-1][1]}/{'.'.join([name, *marks])}", hidden))
+                hints = stack[-1][3]
+                if not FURNITURE_WORDS.isdisjoint(marks):
+                    hints = (*hints, len(held))
+                    held.append(0)
+                stack.append((name, f"{stack[-1][1]}/{'.'.join([name, *marks])}", stack[-1][2] or name in FURNITURE, hints))
+                out.append((*stack[-1][1:], ""))
     close()
-    return out
+    total = sum(len(text) for _, hidden, _, text in out if not hidden)
+    return [(path, hidden or any(2 * held[k] <= total for k in hints), text) for path, hidden, hints, text in out]
 
 
-def template(pages: list[list[tuple[str, bool, str]]]) -> list[str]:
-    """The paths that hold slots, outermost first: nested classes of paths that share an occurrence vector.
+def template(pages: list[list[tuple[str, bool, str]]]) -> set[tuple[str, str]]:
+    """Path and text of the blocks that the template repeats: those that occur as often on each page as some element.
 
-    Paths inside furniture hold none.
+    Copies of a page count once.
     """
-    vectors: dict[str, Counter] = defaultdict(Counter)
-    for i, blocks in enumerate(pages):
-        inner = {path for path, hidden, _ in blocks if not hidden}
-        for path in {"/".join(p.split("/")[:k]) for p in inner for k in range(2, p.count("/") + 2)}:
-            vectors[path][i] += 1
+    different = list(dict.fromkeys(tuple(blocks) for blocks in pages if blocks))
+    vectors: dict[tuple[str, str], Counter] = defaultdict(Counter)
+    for i, blocks in enumerate(different):
+        for path, hidden, text in blocks:
+            if not (hidden and text):
+                vectors[path, text][i] += 1
     classes = defaultdict(list)
-    for path, vector in vectors.items():
-        classes[frozenset(vector.items())].append(path)
-    valid = [paths for vector, paths in classes.items() if len(vector) >= LEAST_SUPPORT * len(pages)]
-    return sorted((p for paths in valid for p in paths), key=lambda p: (p.count("/"), p))
-
-
-def article_slot(pages: list[list[tuple[str, bool, str]]], slots: list[str]) -> str:
-    """The slot of the article: a main or article element, or else the innermost slot with nearly all visible text."""
-    named = [s for s in slots if re.match(r"(article|main)\b", s.rpartition("/")[2])]
-    held = {s: sum(len(t) for blocks in pages for path, hidden, t in blocks if not hidden and f"{path}/".startswith(f"{s}/")) for s in named or slots}
-    most = max(held.values(), default=0)
-    return next((s for s in reversed(slots) if held.get(s, -1) >= 0.9 * most), "")
+    for token, vector in vectors.items():
+        if len(vector) >= max(LEAST_PAGES, LEAST_SUPPORT * len(different)):
+            classes[frozenset(vector.items())].append(token)
+    return {(path, text) for tokens in classes.values() if any(not t for _, t in tokens) for path, text in tokens if text}
 
 
 def main_texts(pages: list[str | None]) -> list[str]:
     """The article text of pages that share a host, a line for each block."""
     parsed = [elements(html) for html in pages]
-    slot = article_slot(parsed, template(parsed))
-    out = []
-    for blocks in parsed:
-        visible = [(path, text) for path, hidden, text in blocks if not hidden]
-        inside = [text for path, text in visible if f"{path}/".startswith(f"{slot}/")]
-        out.append("\n".join(inside or [text for _, text in visible]))       # a page outside the template keeps all it shows
-    return out
+    repeated = template(parsed)
+    size = lambda held: sum(len(text) for blocks in held for _, text in blocks)
+    shown = [[(path, text) for path, hidden, text in blocks if text and not hidden] for blocks in parsed]
+    own = [[block for block in blocks if block not in repeated] for blocks in shown]
+    if 2 * size(own) < size(shown):                          # the pages are near copies: what they share is the article
+        own = shown
+    named = [[(path, text) for path, text in blocks if _ARTICLE.search(path)] for blocks in own]
+    if 2 * size(named) < size(own):
+        named = own
+    # A page without such an element keeps all it shows.
+    return ["\n".join(text for _, text in inside or rest) for inside, rest in zip(named, own, strict=True)]
 
 
 def extract(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> DataFrame:
