@@ -110,6 +110,12 @@ def test_template_texts_go_and_class_words_hide_no_article():
     assert pages.main_texts([page(i) for i in range(5)]) == [" ".join(words(i, 30)) + "\n" + " ".join(words(50 + i, 9)) for i in range(5)]
 
 
+def test_text_beside_the_longest_element_stays():
+    texts = [("Title " + str(i), " ".join(words(i, 5)), " ".join(words(50 + i, 200))) for i in range(5)]
+    html = ['<body><div>Welcome</div><div class="content"><h1>{}</h1><p>{}</p><div class="text"><p>{}</p></div></div></body>'.format(*t) for t in texts]
+    assert pages.main_texts(html) == ["\n".join(t) for t in texts]
+
+
 # Toxicity and quality
 
 def test_disguised_words_are_restored(spark):
