@@ -180,6 +180,13 @@ def test_fingerprints(spark):
     assert like["a"] == 1 and like["b"] > 0.4 > 0.1 >= like["c"] and like["d"] == 0 and like["e"]
 
 
+def test_fingerprints_without_lexicon_terms_differ(spark):
+    terms = fingerprints.lexicon(spark.createDataFrame([(i, "known") for i in range(4)], DOCUMENT), 0.1, 1.0)
+    df = spark.createDataFrame([(t,) for t in ("one", "two", "one two", "two one", "", None, "one")], "text string")
+    got = [r["f"] for r in df.select(fingerprints.fingerprint(df["text"], terms).alias("f")).collect()]
+    assert len(set(got)) == 5 and got[0] == got[6] and got[4] == got[5]
+
+
 def test_edit_distance_skips_shared_ends(spark):
     pairs = [("abcabc", "abc"), ("", "xy"), ("same", "same"), ("kitten sitting", "sitting kitten"), ("aXbYc" * 9, "aXbZc" * 9), ("añb", "anb"), ("aaaa", "aaa")]
     df = spark.createDataFrame(pairs, "a string, b string")

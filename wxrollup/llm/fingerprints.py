@@ -46,7 +46,8 @@ def lexicon(documents: DataFrame, least: float = LEAST_SHARE, most: float = MOST
 def fingerprint(text: Column, terms: Column) -> Column:
     """A hash for every subset of the lexicon ``terms``, four hex digits each; ``....`` where a text has none of its terms.
 
-    Null texts are empty. Equal texts have equal fingerprints.
+    Null texts are empty. Equal texts have equal fingerprints. In a text without any term of the lexicon all terms count, and
+    hashes of the whole text take the place of the sparsest subsets, so that only its copies have the same fingerprint.
     """
     def at_density(own: Column, k: int) -> Column:
         # Each density goes by bits of its own.
@@ -54,8 +55,13 @@ def fingerprint(text: Column, terms: Column) -> Column:
         return _once(F.filter(own, lambda t: part(t) < SUBSETS), lambda some: F.transform(
             F.sequence(F.lit(0), F.lit(SUBSETS - 1)), lambda i: F.xxhash64(F.filter(some, lambda t: part(t) == i))))
 
-    hashes = lambda own: F.concat(*(at_density(own, k) for k in range(len(DENSITIES))))
-    own = F.array_sort(F.filter(_terms(text), lambda t: holds(terms, t)))
+    last = len(DENSITIES) - 1
+    whole = F.transform(F.sequence(F.lit(0), F.lit(SUBSETS - 1)), lambda i: F.xxhash64(F.coalesce(text, F.lit("")), i))
+    hashes = lambda own: F.concat(*(at_density(own["terms"], k) for k in range(last)),
+                                  F.when(own["bare"], whole).otherwise(at_density(own["terms"], last)))
+    chosen = lambda every: _once(F.filter(every, lambda t: holds(terms, t)), lambda some: F.struct(
+        F.when(F.size(some) == 0, every).otherwise(some).alias("terms"), (F.size(some) == 0).alias("bare")))
+    own = _once(F.array_sort(_terms(text)), chosen)
     nothing = F.xxhash64(F.array().cast("array<bigint>"))
     return F.array_join(F.transform(_once(own, hashes), lambda h: F.when(h == nothing, F.lit("....")).otherwise(
         F.lpad(F.hex(h.bitwiseAND(F.lit(0xFFFF))), 4, "0"))), "")
