@@ -36,3 +36,15 @@ def test_metrics_match_decimal_arithmetic(spark):
                            r.Total_precipitation, r.Avg_precipitation)
            for r in daily_summary(responses(spark, rows)).collect()}
     assert got == want
+
+
+def test_readings_far_beyond_all_others_stop_no_job(spark):
+    # Broken sensors, made up for the test.
+    series = {1: [1e15, 20.5, None], 2: [-1e15, 1e15, 0.01], 3: [1e300, 2.0], 4: [20.25, 20.26], 5: [8e24] * 3, 6: [999_999_999.99, 1e9]}
+    rows = [reply(i, i, dt.date(2024, 1, 1), body(t, t)) for i, t in series.items()]
+    df = responses(spark, rows)
+    got = {r.location_id: (r.Max_temperature, r.Min_temperature, r.Avg_temperature, r.Total_precipitation) for r in daily_summary(df).collect()}
+    assert got.pop(3) == (1e300, 2.0, None, None)
+    for i in got:
+        total = _round(sum(Decimal(str(v)) for v in series[i] if v is not None))
+        assert got[i] == (*expected(series[i]), total)

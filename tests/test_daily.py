@@ -79,6 +79,11 @@ def test_latest_accepted_reply_wins(spark):
     (200, "", "malformed_json"),
     (200, '{"hourly": {"temperature_2m": [1.0, 2', "malformed_json"),
     (200, "[1, 2]", "malformed_json"),
+    (200, body([1.0], [0.0]) + "]", "malformed_json"),
+    (200, body([1.0], [0.0]) + "\n] <html>", "malformed_json"),
+    (200, body([1.0], [0.0]) + ']{"hourly": {}}', "malformed_json"),
+    (200, body([1.0], [0.0]) + "}", "malformed_json"),
+    (200, body([1.0], [0.0], extra=[{}]) + " \n", None),
     (200, '"text"', "malformed_json"),
     (200, body([1.0, "n/a"], [0.0]), "malformed_json"),
     (200, body(["27.5"], [0.0]), "malformed_json"),

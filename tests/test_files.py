@@ -47,6 +47,18 @@ def test_csv_round_trip(spark, single_file):
         assert text.startswith(HEADER + "\n") and text.count(HEADER) == 1
 
 
+def test_csv_quotes_outer_spaces_and_leaves_the_header_plain(spark):
+    rows = [r for r in TRICKY if "\n" not in (r[1] or "")] + [("03-01-2024", " Velm ", None, "1.0°C", None, None, "0.0mm")]
+    path = fresh()
+    export_csv(spark.createDataFrame(rows, schemas.REPORT), path, single_file=True)
+    part, = (f for f in os.listdir(path) if f.startswith("part-"))
+    with open(os.path.join(path, part), encoding="utf-8", newline="") as fh:
+        lines = fh.read().split("\n")
+    assert lines[0] == HEADER and lines[-1] == "" and len(lines) == len(rows) + 2
+    assert '03-01-2024," Velm ",,1.0°C,,,0.0mm' in lines and '01-01-2024,"  Padded  ",,,,,' in lines
+    assert sorted(map(tuple, read_report_csv(spark, path).collect()), key=repr) == sorted(rows, key=repr)
+
+
 def test_csv_export_replaces_folder(spark):
     path = fresh()
     export_csv(spark.createDataFrame(TRICKY, schemas.REPORT), path)

@@ -2,9 +2,14 @@
 
 Readings arrive as JSON numbers with a few decimals and are held as doubles.
 Adding doubles in a different order can move a mean across a rounding tie,
-so every sum here is taken over integer millionths and every rounding is
-done once, with integer arithmetic, halves away from zero. The results do
-not depend on row order or partitioning.
+so every sum here is taken over whole millionths and every rounding is
+done once, halves away from zero. The results do not depend on row order or
+partitioning.
+
+Sums are decimals of 38 digits, so a reading far beyond all others (a broken
+sensor's 1e15) counts like any other. Readings from LARGEST on fit no exact
+sum: totals and means over them are null, while the highest and lowest values
+still show them.
 """
 
 from pyspark.sql import Column
@@ -13,35 +18,53 @@ from pyspark.sql import functions as F
 #: Readings are summed in millionths of their unit.
 SCALE = 1_000_000
 
+#: The type of sums, in millionths.
+SUM_TYPE = "decimal(38,0)"
+
+#: Readings below WHOLE fit a long in millionths, with room for sums of many.
+WHOLE, LARGEST = 1e9, 1e25
+
+#: Doubles from here on lie further apart than hundredths.
+COARSE = 1e14
 
-def micros(x: Column) -> Column:
-    """The decimal value of a double in millionths, as a long.
+
+def small_micros(x: Column) -> Column:
+    """The decimal value of a double below WHOLE in millionths, as a long.
 
     Exact for values with at most six decimals, which covers every reading.
     """
     return F.round(x * F.lit(float(SCALE))).cast("long")
 
 
+def micros(x: Column) -> Column:
+    """The decimal value of a double in millionths; null from LARGEST on."""
+    size = F.abs(x)
+    large = F.when(size < LARGEST, (x.cast("decimal(38,6)") * SCALE).cast(SUM_TYPE))
+    return F.when(size < WHOLE, small_micros(x).cast(SUM_TYPE)).otherwise(large)
+
+
 def ratio_rounded(total: Column, n: Column, places: int = 2) -> Column:
     """``total / n`` rounded to ``places`` decimals, halves away from zero.
 
-    ``total`` is in millionths (long) and ``n`` a positive count; null when
-    ``n`` is null or 0. Uses only integer operations, so ties are exact, and
+    ``total`` is in millionths and ``n`` a positive count; null when
+    ``n`` is null or 0. Divides whole numbers, so ties are exact, and
     a zero result is always ``0.0`` (never ``-0.0``).
     """
     step = SCALE // (10 ** places)                    # millionths per last place
     n = n.cast("long")
-    num = F.abs(total) * 2 + n * step
-    den = n * (2 * step)
     # floor((2|t| + s n) / (2 s n)), divided as integers: doubles lose places above 2**53
-    q = F.when(den > 0, F.call_function("div", num, F.when(den > 0, den)))
-    signed = F.when(total < 0, -q).otherwise(q)
-    return F.when(n > 0, signed.cast("double") / float(10 ** places))
+    den = F.when(n > 0, n * (2 * step))
+    small = F.abs(total) < F.lit(1 << 60).cast(SUM_TYPE)
+    short = F.call_function("div", F.abs(F.when(small, total).cast("long")) * 2 + n * step, den).cast("double")
+    num = (F.abs(total) * 2 + n * step).cast(SUM_TYPE)
+    long = ((num - num % den) / den).cast("double")
+    q = F.when(small, short).otherwise(long)
+    return F.when(n > 0, F.when(total < 0, -q).otherwise(q) / float(10 ** places) + F.lit(0.0))
 
 
 def round_exact(x: Column, places: int = 2) -> Column:
     """A double rounded to ``places`` decimals on its decimal value, halves away from zero."""
-    return ratio_rounded(micros(x), F.lit(1), places)
+    return F.when(F.abs(x) >= COARSE, x).otherwise(ratio_rounded(micros(x), F.lit(1), places))
 
 
 def from_micros(total: Column) -> Column:

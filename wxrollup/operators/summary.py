@@ -2,14 +2,14 @@
 
 Per document, the statistics are computed straight from its arrays with
 higher-order functions, in the stage that decodes the body: no explode and
-no regrouping. Sums are kept in integer millionths so that every mean is
+no regrouping. Sums are kept in whole millionths so that every mean is
 exact and rounded once (see :mod:`wxrollup.functions.numeric`).
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wxrollup.functions.numeric import micros, ratio_rounded, round_exact
+from wxrollup.functions.numeric import SUM_TYPE, WHOLE, micros, ratio_rounded, round_exact, small_micros
 from wxrollup.functions.text import (
     PRECIPITATION_UNIT, TEMPERATURE_UNIT, report_date, with_unit,
 )
@@ -20,9 +20,16 @@ STATS = ["t_max", "t_min", "t_sum", "t_n", "p_sum", "p_n", "n_t", "n_p"]
 
 
 def series_sum(arr: Column) -> Column:
-    """Sum of the non-null elements, in millionths (0 for none)."""
-    zero = F.lit(0).cast("long")
-    return F.aggregate(arr, zero, lambda acc, x: acc + F.coalesce(micros(x), zero))
+    """Sum of the non-null elements, in millionths (0 for none).
+
+    Series of ordinary readings are added as longs; only those that hold a
+    reading beyond WHOLE take the slower way over decimals.
+    """
+    zero, none = F.lit(0).cast("long"), F.lit(0).cast(SUM_TYPE)
+    ordinary = F.greatest(F.abs(F.array_max(arr)), F.abs(F.array_min(arr))) < WHOLE
+    short = F.aggregate(arr, zero, lambda acc, x: acc + F.coalesce(small_micros(x), zero))
+    long = F.aggregate(arr, none, lambda acc, x: (acc + F.when(x.isNull(), none).otherwise(micros(x))).cast(SUM_TYPE))
+    return F.when(F.coalesce(ordinary, F.lit(True)), short.cast(SUM_TYPE)).otherwise(long)
 
 
 def series_count(arr: Column) -> Column:

@@ -39,7 +39,13 @@ def _decoded(body: Column, with_time: bool) -> Column:
 
 
 def _enclosed(body: Column) -> Column:
-    return F.concat(F.lit("["), body, F.lit("]"))
+    """The body as the only element of an array; null when the body itself could end that array.
+
+    Only ``]`` after the object can. Such bodies, which replies normally
+    aren't, must also be valid as the value of a field: no text ends both early.
+    """
+    whole = F.try_parse_json(F.concat(F.lit('{"b":'), body, F.lit("}"))).isNotNull()
+    return F.when(~body.rlike(r"\}\s*\]") | whole, F.concat(F.lit("["), body, F.lit("]")))
 
 
 def _hourly(decoded: Column, name: str) -> Column:

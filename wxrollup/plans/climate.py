@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wxrollup.functions.numeric import from_micros, micros, ratio_rounded
+from wxrollup.functions.numeric import from_micros, micros, ratio_rounded, round_exact
 from wxrollup.operators.choose import DAY_KEYS
 from wxrollup.operators.documents import (
     chosen_documents, chosen_stats, daily_summary,
@@ -60,8 +60,8 @@ def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     s = chosen_stats(tables.responses(spark, data_dir))
     return s.groupBy("location_id", _month(F.col("obs_date")).alias("month")).agg(
-        ratio_rounded(F.max(micros(F.col("t_max"))), F.lit(1)).alias("max_temperature"),
-        ratio_rounded(F.min(micros(F.col("t_min"))), F.lit(1)).alias("min_temperature"),
+        round_exact(F.max("t_max")).alias("max_temperature"),
+        round_exact(F.min("t_min")).alias("min_temperature"),
         ratio_rounded(F.sum("t_sum"), F.sum("t_n")).alias("avg_temperature"),
         F.when(F.sum("p_n") > 0, ratio_rounded(F.sum("p_sum"), F.lit(1))).alias("total_precipitation"),
         F.count("*").alias("n_days"),

@@ -1,15 +1,22 @@
 """CSV exports of the text report.
 
 Each part file starts with the header line. Fields holding a comma, a double
-quote or a line break are enclosed in double quotes with inner quotes
-doubled; a null is an empty field and an empty string is ``""``. Values keep
-their outer spaces. Spark's CSV writer and reader do all of it.
+quote, a line break or an outer space are enclosed in double quotes with inner
+quotes doubled; a null is an empty field and an empty string is ``""``.
+
+Spark's CSV writer never quotes a field for its outer spaces, so the records
+are put together here and the writer, told not to quote, writes each as it is.
+It can't do that with line breaks: an export that holds one is quoted by the
+writer, which leaves outer spaces bare. Either way the same values come back.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxrollup.schemas import REPORT, REPORT_COLUMNS
+from wxrollup.sources.scratch import materialize
 
 HEADER = ",".join(REPORT_COLUMNS)
 
@@ -18,6 +25,8 @@ _COMMON = {
     "ignoreTrailingWhiteSpace": "false", "encoding": "UTF-8",
 }
 _WRITE_OPTIONS = {**_COMMON, "header": "true", "nullValue": "", "emptyValue": '""'}
+# Control characters that no report holds stand in for what would make the writer quote.
+_RECORD_OPTIONS = {**_WRITE_OPTIONS, "sep": "\u0001", "quote": "", "escape": "\u0002", "comment": "\u0003", "escapeQuotes": "false"}
 # An unquoted empty field is null; the reader is told a sentinel as its null
 # text so that a quoted empty field stays an empty string.
 _NULL_SENTINEL = "\u0000"
@@ -26,16 +35,29 @@ _READ_OPTIONS = {**_COMMON, "header": "true", "multiLine": "true", "mode": "FAIL
 _PARSE_OPTIONS = {**_COMMON, "mode": "PERMISSIVE"}
 
 
+def record(columns: list[str]) -> Column:
+    """The columns, strings without line breaks, as one CSV record."""
+    def field(c: str) -> Column:
+        value = F.col(c)
+        quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.coalesce(F.when(value.rlike(r'[,"]|^\s|\s$|^$'), quoted).otherwise(value), F.lit(""))
+    return F.concat_ws(",", *map(field, columns))
+
+
 def export_csv(report: DataFrame, path: str, single_file: bool = False) -> None:
     """Writes the report to folder ``path`` (replacing it), a header in every part file.
 
     ``single_file`` writes one part file; that funnels the whole report
     through one task, so it is meant for small, per-run exports.
     """
-    out = report.select(*REPORT_COLUMNS)
+    out = materialize(report.select(*REPORT_COLUMNS))
+    broken = reduce(Column.__or__, (F.coalesce(F.col(c).rlike(r"[\r\n]"), F.lit(False)) for c in REPORT_COLUMNS))
+    options = _WRITE_OPTIONS
+    if out.where(broken).isEmpty():
+        out, options = out.select(record(REPORT_COLUMNS).alias(HEADER)), _RECORD_OPTIONS
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
+    out.write.mode("overwrite").options(**options).csv(path)
 
 
 def read_report_csv(spark: SparkSession, path: str) -> DataFrame:
