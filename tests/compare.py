@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ["locations", "api_responses", "landed_files", "report_history", "csv_exports"]
+TABLES = ["locations", "api_responses", "landed_files", "report_history", "csv_exports", "api_calls", "history_loads"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

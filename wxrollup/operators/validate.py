@@ -142,6 +142,11 @@ def decode_body(df: DataFrame, body: str = "body", with_time: bool = False) -> D
     return _outcome(staged, body_reason(F.col("__d"), F.col("__v")), "body_reason", with_time)
 
 
+def is_json(body: Column) -> Column:
+    """Whether a text is exactly one JSON value; false for null and empty texts."""
+    return F.coalesce(F.size(F.try_variant_get(F.try_parse_json(_enclosed(body)), "$", "array<variant>")) == 1, F.lit(False))
+
+
 def classify(responses: DataFrame, with_time: bool = False) -> DataFrame:
     """Adds ``reason`` (null when accepted) and the decoded series to each reply.
 

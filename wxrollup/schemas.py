@@ -37,6 +37,33 @@ REPORT_COLUMNS = [
 REPORT = StructType([StructField(c, StringType()) for c in REPORT_COLUMNS])
 REPORT_HISTORY = REPORT
 
+#: Report rows with the load that appended them.
+HISTORY_LOADS = StructType([StructField("load_id", LongType()), StructField("loaded_at", TimestampType()), *REPORT_HISTORY])
+
+API_CALLS = StructType([
+    StructField("call_id", LongType()),
+    StructField("url", StringType()),
+    StructField("requested_at", TimestampType()),
+    StructField("received_at", TimestampType()),
+    StructField("status", IntegerType()),
+    StructField("body", StringType()),
+    StructField("error", StringType()),
+])
+
+#: One row per attempt to fetch a location-day; ``run`` names the run that made it.
+ATTEMPTS = StructType([
+    StructField("location_id", LongType()),
+    StructField("url", StringType()),
+    StructField("call_id", LongType()),
+    StructField("status", IntegerType()),
+    StructField("body", StringType()),
+    StructField("error", StringType()),
+    StructField("received_at", TimestampType()),
+    StructField("obs_date", DateType()),
+    StructField("run", StringType()),
+    StructField("attempt", IntegerType()),
+])
+
 CSV_EXPORTS = StructType([
     StructField("export_dir", StringType()),
     StructField("file_name", StringType()),

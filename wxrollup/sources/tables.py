@@ -17,6 +17,8 @@ _TABLES: dict[str, StructType] = {
     "landed_files": schemas.LANDED_FILES,
     "report_history": schemas.REPORT_HISTORY,
     "csv_exports": schemas.CSV_EXPORTS,
+    "api_calls": schemas.API_CALLS,
+    "history_loads": schemas.HISTORY_LOADS,
 }
 
 
@@ -54,3 +56,13 @@ def report_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of report CSV export folders."""
     return read_table(spark, data_dir, "csv_exports")
+
+
+def api_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The API client's call log: one row per request sent (copies share call_id)."""
+    return read_table(spark, data_dir, "api_calls")
+
+
+def history_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report rows with the load that appended each to the history."""
+    return read_table(spark, data_dir, "history_loads")
