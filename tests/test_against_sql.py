@@ -4,9 +4,10 @@ import pytest
 
 from compare import diff, duck, rows_of_duck, rows_of_spark
 from wxrollup.plans.sql import CLASSIFIED_REPLIES_CTE
-from wxrollup.plans import climate, daily, files, locations, pipeline, quality
+from wxrollup.plans import audit, climate, daily, files, locations, pipeline, quality, series
+from wxrollup.streaming import outages
 
-MODULES = [daily, climate, quality, locations, files, pipeline]
+MODULES = [audit, daily, climate, quality, locations, files, pipeline, series, outages]
 CASES = [(m, n[:-4].lower()) for m in MODULES for n in sorted(dir(m))
          if n.endswith("_SQL") and callable(getattr(m, n[:-4].lower(), None))]
 

@@ -18,8 +18,9 @@ import inspect
 import sys
 
 MODULES = ["wxrollup.plans.daily", "wxrollup.plans.climate", "wxrollup.plans.quality",
-           "wxrollup.plans.locations", "wxrollup.plans.files", "wxrollup.plans.models",
-           "wxrollup.streaming.monitor", "wxrollup.streaming.archive"]
+           "wxrollup.plans.locations", "wxrollup.plans.files", "wxrollup.plans.models", "wxrollup.plans.series",
+           "wxrollup.plans.audit", "wxrollup.plans.pipeline", "wxrollup.streaming.monitor", "wxrollup.streaming.archive",
+           "wxrollup.streaming.outages"]
 
 
 def jobs() -> dict:

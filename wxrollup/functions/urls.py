@@ -24,3 +24,13 @@ def request_url(base: str, latitude: Column, longitude: Column, day: Column, tim
         F.lit(f"&hourly={HOURLY_VARIABLES}&start_date="), d,
         F.lit("&end_date="), d,
         F.lit("&timezone="), timezone)
+
+
+def query_parameter(url: Column, name: str) -> Column:
+    """The percent-decoded value of a URL's first parameter ``name``; null when there is none.
+
+    A plus sign stands for itself, as in the zone ``Etc/GMT+5``.
+    """
+    query = F.concat(F.lit("&"), F.regexp_extract(url, r"\?([^#]*)", 1))
+    value = F.regexp_extract(query, f"&{name}=([^&]*)", 1)
+    return F.when(query.contains(f"&{name}="), F.try_url_decode(F.replace(value, F.lit("+"), F.lit("%2B"))))

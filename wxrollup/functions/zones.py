@@ -69,6 +69,13 @@ def local_date(instant: Column, zone: Column) -> Column:
     return F.date_from_unix_date(F.floor(shifted / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
+def local_time(instant: Column, zone: Column) -> Column:
+    """The wall-clock time (without a zone) of an instant in ``zone``, whatever the session time zone."""
+    shifted = F.unix_micros(F.from_utc_timestamp(instant, zone))
+    since = F.make_dt_interval(secs=(shifted.cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)"))
+    return F.lit("1970-01-01").cast("timestamp_ntz") + since
+
+
 def checked_zone(zone: str = "timezone", flag: str = "zone_ok") -> Column:
     """The zone when valid, else ``UTC``: safe to pass to zone conversions,
     which fail on unknown names even in rows a later ``when`` discards.
