@@ -30,15 +30,25 @@ PERCENT = 80
 MOST_COMMON = 500_000
 COMMON_DOCUMENTS = 50
 
-#: Groups of the count vectors, points in a leaf of the tree, and shingles that one task compares at once.
+#: Groups of the count vectors, points in a leaf of the tree, and shingles and sets that one task compares at once.
 GROUPS = 256
 LEAF = 16
-MEETING_SHINGLES = 1 << 20
+MEETING_SHINGLES, MEETING_SETS = 1 << 20, 1 << 16
+
+#: Points that are compared with one at a time.
+_POINTS_AT_ONCE = 1 << 12
 
 #: Bits of the filter for the sets that meet any other: 8 MB.
 FILTER_BITS = 1 << 26
 
-_BATCH_HASHES = 1 << 22
+_BATCH_HASHES = 1 << 21
+
+
+def _some(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of batches, some hundred at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, 500):
+            yield batch.slice(at, 500)
 
 
 def _i64(x: np.ndarray) -> pa.Array:
@@ -60,8 +70,8 @@ def common_shingles(texts: DataFrame) -> np.ndarray:
         def send():
             found, n = np.unique(np.concatenate(held), return_counts=True) if held else (np.empty(0, np.uint64),) * 2
             return pa.RecordBatch.from_arrays([_i64(found[n > 1]), pa.array(n[n > 1].astype(np.int64))], ["shingle", "n"])
-        for batch in batches:
-            for s in shingle_sets(batch.column("text").to_pylist()):
+        for texts in _some(batches):
+            for s in shingle_sets(texts.column("text").to_pylist()):
                 held.append(s)
                 size += len(s)
                 if size > _BATCH_HASHES:
@@ -108,8 +118,12 @@ class CountTree:
             boxes = boxes[(100 + percent) * overlap >= percent * (size + least[boxes])]
             at = (boxes[:, None] * LEAF + np.arange(LEAF)).ravel()
         at = np.arange(len(self.points)) if at is None else at[at < len(self.points)]
-        near = self.points[at]
-        return self.order[at[(100 + percent) * np.minimum(near, point).sum(1) >= percent * (size + near.sum(1))]]
+        found = [np.empty(0, np.int64)]
+        for k in range(0, len(at), _POINTS_AT_ONCE):
+            some = at[k:k + _POINTS_AT_ONCE]
+            near = self.points[some]
+            found.append(some[(100 + percent) * np.minimum(near, point).sum(1) >= percent * (size + near.sum(1))])
+        return self.order[np.concatenate(found)]
 
 
 def count_vector(shingles: np.ndarray) -> np.ndarray:
@@ -126,7 +140,7 @@ def link(ids: list[int], sets: list[np.ndarray], labels: list[int], percent: int
     """Links that connect all linked sets among ``sets``, as pairs of ids; sets with equal labels are connected already."""
     first: dict[int, int] = {}
     root = np.array([first.setdefault(label, i) for i, label in enumerate(labels)])
-    points = np.array([count_vector(s) for s in sets], dtype=np.int32)
+    points = np.array([count_vector(s) for s in sets], dtype=np.int32 if max(map(len, sets)) > 0xFFFF else np.uint16)
     tree, out = CountTree(points), []
     for i, own in enumerate(sets):
         near = tree.partners(points[i], percent)
@@ -144,7 +158,7 @@ def link(ids: list[int], sets: list[np.ndarray], labels: list[int], percent: int
 
 def near_points(ids: list[int], vectors: list[np.ndarray], labels: list[int]) -> list[tuple[int, int]]:
     """Those of ``ids`` whose count vectors leave room for a link with another one, paired with themselves."""
-    points = np.array([v.view(np.uint16) for v in vectors], dtype=np.int32)
+    points = np.array([v.view(np.uint16) for v in vectors])
     tree = CountTree(points)
     return [(i, i) for i, point in zip(ids, points, strict=True) if len(tree.partners(point)) > 1]
 
@@ -188,7 +202,7 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     common = spark.sparkContext.broadcast(common_shingles(texts))
 
     def routes(batches):
-        for batch in batches:
+        for batch in _some(batches):
             keys, owners, seen = [np.empty(0, np.uint64)], [np.empty(0, np.uint64)], set()
             for s in shingle_sets(batch.column("text").to_pylist()):
                 own = set_id(s)
@@ -246,12 +260,11 @@ def _filter(sets: DataFrame) -> Broadcast:
 
 def _selected(batches: Iterator[pa.RecordBatch], column: str, bits: np.ndarray) -> Iterator[tuple]:
     """For some rows at a time: a column, the shingle sets of the texts, their ids and whether a bit table has them."""
-    for batch in batches:
-        for at in range(0, batch.num_rows, 500):
-            found = shingle_sets(batch.column("text").slice(at, 500).to_pylist())
-            own = np.array([set_id(s) for s in found], dtype=np.uint64).view(np.int64)
-            place = own % FILTER_BITS
-            yield batch.column(column).slice(at, 500), found, own, bits[place >> 3] >> (place & 7).astype(np.uint8) & 1
+    for batch in _some(batches):
+        found = shingle_sets(batch.column("text").to_pylist())
+        own = np.array([set_id(s) for s in found], dtype=np.uint64).view(np.int64)
+        place = own % FILTER_BITS
+        yield batch.column(column), found, own, bits[place >> 3] >> (place & 7).astype(np.uint8) & 1
 
 
 def _bodies(texts: DataFrame, sets: DataFrame) -> DataFrame:
@@ -273,12 +286,14 @@ def _bodies(texts: DataFrame, sets: DataFrame) -> DataFrame:
 def _all_links(members: DataFrame, vectors: DataFrame, texts: DataFrame) -> DataFrame:
     """Links that connect all linked sets meeting at any home.
 
-    A home with more shingles than MEETING_SHINGLES is split into parts. What
+    A home with more shingles than MEETING_SHINGLES, or more sets than MEETING_SETS, is split into parts. What
     its parts can't settle is settled afterwards: the sets outside the home's
     largest group meet every part again.
     """
-    sizes = (members.join(vectors.select("set", "n"), "set").groupBy("home").agg(F.sum("n").alias("total"), F.max("n").alias("longest"))
-             .select("home", F.ceil(F.col("total") / F.greatest(F.lit(MEETING_SHINGLES), 8 * F.col("longest"))).cast("int").alias("parts")))
+    sizes = (members.join(vectors.select("set", "n"), "set").groupBy("home").agg(
+        F.sum("n").alias("total"), F.max("n").alias("longest"), F.count("*").alias("sets"))
+             .select("home", F.ceil(F.greatest(F.col("total") / F.greatest(F.lit(MEETING_SHINGLES), 8 * F.col("longest")),
+                                               F.col("sets") / MEETING_SETS)).cast("int").alias("parts")))
     part = F.pmod(F.xxhash64("set"), F.col("parts")).cast("int")
     # The home itself goes to every part and so connects them.
     parts = F.when(F.col("set") == F.col("home"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array(part))

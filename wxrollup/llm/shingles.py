@@ -14,7 +14,7 @@ import numpy as np
 SHINGLE_WORDS = 5
 
 #: Bytes hashed at once; bounds the working memory at about forty times this.
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 19
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 
