@@ -24,10 +24,6 @@ SUM_TYPE = "decimal(38,0)"
 #: Readings below WHOLE fit a long in millionths, with room for sums of many.
 WHOLE, LARGEST = 1e9, 1e25
 
-#: Doubles from here on lie further apart than hundredths.
-COARSE = 1e14
-
-
 def small_micros(x: Column) -> Column:
     """The decimal value of a double below WHOLE in millionths, as a long.
 
@@ -43,28 +39,31 @@ def micros(x: Column) -> Column:
     return F.when(size < WHOLE, small_micros(x).cast(SUM_TYPE)).otherwise(large)
 
 
+def _short_ratio(total: Column, n: Column, places: int) -> Column:
+    """``total / n`` for a long in millionths and a long above 0 (else null)."""
+    step = SCALE // (10 ** places)                    # millionths per last place
+    # floor((2|t| + s n) / (2 s n)), divided as integers: doubles lose places above 2**53
+    q = F.call_function("div", F.abs(total) * 2 + n * step, F.when(n > 0, n) * (2 * step))
+    return F.when(total < 0, -q).otherwise(q).cast("double") / float(10 ** places)
+
+
 def ratio_rounded(total: Column, n: Column, places: int = 2) -> Column:
     """``total / n`` rounded to ``places`` decimals, halves away from zero.
 
     ``total`` is in millionths and ``n`` a positive count; null when
     ``n`` is null or 0. Divides whole numbers, so ties are exact, and
-    a zero result is always ``0.0`` (never ``-0.0``).
+    a zero result is always ``0.0`` (never ``-0.0``). Only totals of 2**60
+    millionths and more are divided as doubles, which hold few decimals there.
     """
-    step = SCALE // (10 ** places)                    # millionths per last place
     n = n.cast("long")
-    # floor((2|t| + s n) / (2 s n)), divided as integers: doubles lose places above 2**53
-    den = F.when(n > 0, n * (2 * step))
-    small = F.abs(total) < F.lit(1 << 60).cast(SUM_TYPE)
-    short = F.call_function("div", F.abs(F.when(small, total).cast("long")) * 2 + n * step, den).cast("double")
-    num = (F.abs(total) * 2 + n * step).cast(SUM_TYPE)
-    long = ((num - num % den) / den).cast("double")
-    q = F.when(small, short).otherwise(long)
-    return F.when(n > 0, F.when(total < 0, -q).otherwise(q) / float(10 ** places) + F.lit(0.0))
+    short = F.when(F.abs(total) < (1 << 60), total).cast("long")
+    long = F.round(from_micros(total) / F.when(n > 0, n), places)
+    return F.coalesce(_short_ratio(short, n, places), long)
 
 
 def round_exact(x: Column, places: int = 2) -> Column:
     """A double rounded to ``places`` decimals on its decimal value, halves away from zero."""
-    return F.when(F.abs(x) >= COARSE, x).otherwise(ratio_rounded(micros(x), F.lit(1), places))
+    return F.when(F.abs(x) < WHOLE, _short_ratio(small_micros(x), F.lit(1), places)).otherwise(F.round(x, places))
 
 
 def from_micros(total: Column) -> Column:

@@ -13,8 +13,8 @@ applies:
 
 The body is decoded once per reply, before any keyed shuffle, with a narrow
 declared schema (only the fields used; the parser skips the rest). It is
-read as the only element of an array: the parser stops after the first value
-of a text, and so would accept anything that follows. Bodies without both
+read as an element of an array that an end mark follows: the parser stops after
+the first value of a text, and so would accept anything after it. Bodies without both
 series, which are rare, are classified exactly through Spark's VARIANT type;
 that branch is evaluated only for them.
 """
@@ -28,29 +28,28 @@ MISSING_SERIES = "missing_series"
 MISSING_CITY = "missing_city"
 MISSING_DATE = "missing_date"
 
+#: Field that marks the end of a body; no reply has it.
+END = "end of reply"
+
 _OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 _NUMERIC_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
 
 
 def _decoded(body: Column, with_time: bool) -> Column:
     time_field = ", time: string" if with_time else ""
-    schema = f"array<struct<hourly: struct<temperature_2m: array<double>, precipitation: array<double>{time_field}>>>"
+    schema = f"array<struct<hourly: struct<temperature_2m: array<double>, precipitation: array<double>{time_field}>, `{END}`: boolean>>"
     return F.from_json(_enclosed(body), schema, _OPTIONS)
 
 
 def _enclosed(body: Column) -> Column:
-    """The body as the only element of an array; null when the body itself could end that array.
-
-    Only ``]`` after the object can. Such bodies, which replies normally
-    aren't, must also be valid as the value of a field: no text ends both early.
-    """
-    whole = F.try_parse_json(F.concat(F.lit('{"b":'), body, F.lit("}"))).isNotNull()
-    return F.when(~body.rlike(r"\}\s*\]") | whole, F.concat(F.lit("["), body, F.lit("]")))
+    """The body as the first of two array elements. If the body ends the array itself, the second isn't found."""
+    return F.concat(F.lit("["), body, F.lit(f',{{"{END}":true}}]'))
 
 
 def _hourly(decoded: Column, name: str) -> Column:
     """A field of ``hourly`` of the decoded body, null unless the body is a single value."""
-    return F.when(F.size(decoded) == 1, F.get(decoded, F.lit(0))["hourly"][name])
+    whole = (F.size(decoded) == 2) & F.get(decoded, F.lit(1))[END]
+    return F.when(whole, F.get(decoded, F.lit(0))["hourly"][name])
 
 
 def _non_finite(arr: Column) -> Column:
@@ -61,11 +60,15 @@ def _non_finite(arr: Column) -> Column:
         F.lit(False))
 
 
+def _single(v: Column) -> Column:
+    """Whether the VARIANT parse of an enclosed body holds exactly one value before the end mark."""
+    return (F.size(F.try_variant_get(v, "$", "array<variant>")) == 2) & F.try_variant_get(v, f"$[1]['{END}']", "boolean")
+
+
 def _exact_reason(v: Column) -> Column:
     """Exact reason for a body the typed decoder rejected (never null), from
     its VARIANT parse ``v`` (null when the body is not valid JSON)."""
-    single = F.size(F.try_variant_get(v, "$", "array<variant>")) == 1
-    is_object = single & F.try_variant_get(v, "$[0]", "map<string,variant>").isNotNull()
+    is_object = _single(v) & F.try_variant_get(v, "$[0]", "map<string,variant>").isNotNull()
     hourly_is_object = F.try_variant_get(v, "$[0].hourly", "map<string,variant>").isNotNull()
 
     def elements(name: str) -> Column:
@@ -144,7 +147,7 @@ def decode_body(df: DataFrame, body: str = "body", with_time: bool = False) -> D
 
 def is_json(body: Column) -> Column:
     """Whether a text is exactly one JSON value; false for null and empty texts."""
-    return F.coalesce(F.size(F.try_variant_get(F.try_parse_json(_enclosed(body)), "$", "array<variant>")) == 1, F.lit(False))
+    return F.coalesce(_single(F.try_parse_json(_enclosed(body))), F.lit(False))
 
 
 def classify(responses: DataFrame, with_time: bool = False) -> DataFrame:
