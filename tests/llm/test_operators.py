@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -104,6 +105,29 @@ def test_article_is_extracted_without_furniture(spark):
     assert got == {0: (t := "T&t\none two three\nfour"), 1: t, 2: t, 9: "", 10: "plain < text"}
 
 
+def test_ordinary_pages_keep_their_article():
+    text = lambda i: " ".join(words(i, 30))
+    assert pages.main_texts([f"<head><title>t</title><body><p>{text(1)}</p>"]) == [text(1)]
+    assert pages.main_texts([f"<html><head><meta x>{text(1)}"]) == [text(1)]
+    form = f'<body><form id="aspnet"><div class="menu"><a>Home</a></div><article><h1>T</h1><p>{text(2)}</p></article><input><button>Go</button></form>'
+    assert pages.main_texts([form]) == ["T\n" + text(2)]
+    parts = (f'<article><header><h1>Title</h1><p>by me</p></header><p>{text(3)}</p><section id="search"><h2>Search</h2><p>{text(4)[:90]}</p></section>'
+             f'<section class="related-work"><p>{text(5)[:90]}</p></section><div class="related"><a href="x">Other article</a></div></article>')
+    assert pages.main_texts([parts]) == ["\n".join(["Title", text(3), "Search", text(4)[:90], text(5)[:90]])]
+
+
+def test_a_heading_that_every_article_has_stays():
+    page = lambda i: (f'<article><h1>{words(i, 2)[0]}</h1><h2>Ingredients</h2><p>{" ".join(words(i, 20))}</p><h2>Legal</h2><p>All rights reserved</p></article>')
+    assert pages.main_texts([page(i) for i in range(6)]) == [f"{words(i, 2)[0]}\nIngredients\n{' '.join(words(i, 20))}" for i in range(6)]
+
+
+def test_broken_markup_takes_linear_time():
+    start = time.perf_counter()
+    for piece in ('<a "', "<a '", '<a x="', "<!", "<p", "<!--", "<script>", "<", "&", "<div>"):
+        pages.main_texts([piece * (1_000_000 // len(piece))])
+    assert time.perf_counter() - start < 10
+
+
 def test_template_texts_go_and_class_words_hide_no_article():
     page = lambda i: (f'<html><body class="no-sidebar"><article class="comments-open"><p>{" ".join(words(i, 30))}</p><div>All prices with tax</div>'
                       f'<p>{" ".join(words(50 + i, 9))}</p><div class="share">Send</div></article></body></html>')
@@ -241,6 +265,16 @@ def test_benchmark_items_are_found_with_edits(spark):
     assert {r["doc_id"] for r in decontaminate.without_benchmark(docs, items).collect()} == {3, 4, 6}
 
 
+def test_short_benchmark_items_count_as_whole_words(spark):
+    items = spark.createDataFrame([(1, "What is the capital of Australia?"), (2, "is a cat"), (3, "日本の首都"), (4, " "), (5, "")], "item_id long, text string")
+    rows = [(1, "Q: what is  the CAPITAL of Australia? A: Canberra"), (2, "what is the capital of Austria?"), (3, "this is a cat."), (4, "this is a category"),
+            (5, "彼は日本の首都です"), (6, "is a cat is a category")]
+    docs = spark.createDataFrame(rows, DOCUMENT)
+    assert {(r["doc_id"], r["item_id"]) for r in decontaminate.contaminated(docs, items).collect()} == {(1, 1), (3, 2), (5, 3), (6, 2)}
+    assert decontaminate.contaminated(docs.limit(0), items).count() == 0
+    assert decontaminate.without_benchmark(docs, items.limit(0)).count() == len(rows)
+
+
 def test_bit_parallel_distance_matches_the_table():
     r = random.Random(1)
     for _ in range(300):

@@ -20,8 +20,8 @@ from wxrollup.llm import tables
 #: Edits allowed in an item, as a share of its length in normalised characters.
 EDIT_SHARE = 0.05
 
-#: Items with fewer normalised characters say too little to be evidence of a leak.
-MIN_ITEM_CHARS = 40
+#: Items with fewer normalised characters count only as exact copies between word boundaries.
+MIN_EDITED_CHARS = 40
 
 #: Items whose pieces are looked for in one pass over the documents.
 ITEMS_A_PASS = 20_000
@@ -66,19 +66,25 @@ def least_distance(masks: dict[str, int], length: int, text: str) -> tuple[int,
     return best
 
 
+def is_inside_word(text: str, at: int) -> bool:
+    """Whether the characters before and at a place belong to one word; scripts without letter case don't part words."""
+    return 0 < at < len(text) and all(c.isdigit() or c.lower() != c.upper() for c in text[at - 1:at + 1])
+
+
 class Matcher:
     """Finds items, given as (item_id, text), in texts."""
 
-    def __init__(self, items: list[tuple[int, str]], edit_share: float = EDIT_SHARE, min_chars: int = MIN_ITEM_CHARS):
+    def __init__(self, items: list[tuple[int, str]], edit_share: float = EDIT_SHARE, min_edited: int = MIN_EDITED_CHARS):
         self.items, self.places, found = [], {}, {}
         for item_id, text in items:
             item = normalise(text)
-            if len(item) < max(min_chars, 1):
+            if not item:
                 continue
-            edits = int(len(item) * edit_share)
+            edits = int(len(item) * edit_share) if len(item) >= min_edited else 0
             for at, piece in pieces(item, edits):
                 found.setdefault(piece, []).append((len(self.items), at))
-            self.items.append((item_id, len(item), edits, pattern_masks(item)))
+            whole = len(item) < min_edited
+            self.items.append((item_id, len(item), edits, None if whole else pattern_masks(item)))
         self.automaton = ahocorasick.Automaton()
         for piece, places in found.items():
             self.automaton.add_word(piece, (len(piece), places))
@@ -92,6 +98,11 @@ class Matcher:
         for end, (size, places) in self.automaton.iter(plain):
             for number, at in places:
                 item_id, length, edits, masks = self.items[number]
+                if masks is None:
+                    begin = end + 1 - size
+                    if number not in best and not is_inside_word(plain, begin) and not is_inside_word(plain, end + 1):
+                        best[number] = (0, begin, end + 1)
+                    continue
                 start = max(0, end + 1 - size - at - edits)
                 if (number, start) in done or best.get(number, (1,))[0] == 0:
                     continue
@@ -102,10 +113,10 @@ class Matcher:
         return [(self.items[n][0], *b) for n, b in best.items()]
 
 
-def _passes(benchmark: DataFrame, min_chars: int) -> Iterator[Broadcast]:
+def _passes(benchmark: DataFrame) -> Iterator[Broadcast]:
     """The distinct items, ITEMS_A_PASS at a time, for every task to read."""
     block, spark = [], benchmark.sparkSession
-    items = benchmark.filter(F.length("text") >= min_chars).select("item_id", "text").distinct()
+    items = benchmark.filter(F.length("text") > 0).select("item_id", "text").distinct()
     for row in items.orderBy("item_id", "text").toLocalIterator():
         block.append((row["item_id"], row["text"]))
         if len(block) == ITEMS_A_PASS:
@@ -115,12 +126,13 @@ def _passes(benchmark: DataFrame, min_chars: int) -> Iterator[Broadcast]:
 
 
 def contaminated(documents: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_SHARE,
-                 min_chars: int = MIN_ITEM_CHARS) -> DataFrame:
+                 min_edited: int = MIN_EDITED_CHARS) -> DataFrame:
     """The benchmark items found in documents: doc_id, item_id, edits, start, end.
 
     Texts are compared in lower case with single spaces; start and end are
     places in the text so written. Each item is reported once for a document,
-    at the place with the fewest edits. Null, empty and short items match
+    at the place with the fewest edits. Items under MIN_EDITED_CHARS characters
+    are found only as they are and as whole words. Null and empty items match
     nothing, nor do null or empty texts. Repeated documents are reported each.
 
     Items are broadcast ITEMS_A_PASS at a time; a larger benchmark takes more
@@ -130,22 +142,22 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, edit_share: float =
 
     def search(items):
         def run(batches):
-            matcher = Matcher(items.value, edit_share, min_chars)
+            matcher = Matcher(items.value, edit_share, min_edited)
             for batch in batches:
                 hits = [dict(zip(schema.names, (d, *hit), strict=True))
                         for d, t in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text")), strict=True) for hit in matcher.find(t)]
                 yield pa.RecordBatch.from_pylist(hits, schema)
         return documents.select("doc_id", "text").mapInArrow(run, _FOUND)
 
-    return reduce(DataFrame.union, map(search, _passes(benchmark, min_chars)))
+    return reduce(DataFrame.union, map(search, _passes(benchmark)))
 
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_SHARE,
-                      min_chars: int = MIN_ITEM_CHARS) -> DataFrame:
+                      min_edited: int = MIN_EDITED_CHARS) -> DataFrame:
     """``documents``, with all their columns, less the rows whose text holds a benchmark item."""
-    for items in _passes(benchmark, min_chars):
+    for items in _passes(benchmark):
         def clean(batches, items=items):
-            matcher = Matcher(items.value, edit_share, min_chars)
+            matcher = Matcher(items.value, edit_share, min_edited)
             for batch in batches:
                 yield batch.filter(pa.array([not matcher.find(t) for t in batch.column("text").to_pylist()], pa.bool_()))
         documents = documents.mapInArrow(clean, documents.schema)

@@ -157,10 +157,20 @@ def link(ids: list[int], sets: list[np.ndarray], labels: list[int], percent: int
 
 
 def near_points(ids: list[int], vectors: list[np.ndarray], labels: list[int]) -> list[tuple[int, int]]:
-    """Those of ``ids`` whose count vectors leave room for a link with another one, paired with themselves."""
-    points = np.array([v.view(np.uint16) for v in vectors])
-    tree = CountTree(points)
-    return [(i, i) for i, point in zip(ids, points, strict=True) if len(tree.partners(point)) > 1]
+    """Those of ``ids`` whose count vectors leave room for a link with one of another label, paired with themselves.
+
+    Such a pair has at most one end in the largest group of equal labels, so only the others look for partners.
+    """
+    points, tree = np.array([v.view(np.uint16) for v in vectors]), None
+    _, groups, sizes = np.unique(np.array(labels), return_inverse=True, return_counts=True)
+    near = np.zeros(len(ids), dtype=bool)
+    for i in np.flatnonzero(groups != sizes.argmax()).tolist():
+        tree = tree or CountTree(points)
+        found = tree.partners(points[i])
+        found = found[groups[found] != groups[i]]
+        near[found] = True
+        near[i] |= len(found) > 0
+    return [(ids[i], ids[i]) for i in np.flatnonzero(near).tolist()]
 
 
 def _meet(rows: DataFrame, column: str, work: Callable) -> DataFrame:
@@ -319,7 +329,10 @@ def _all_links(members: DataFrame, vectors: DataFrame, texts: DataFrame) -> Data
     told = labelled.join(blocks, "home").withColumn("part", part).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     again = (ask.select("home", "part", "block", "set", "label").union(told.select("home", "part", "block", "set", "label")).distinct()
              .withColumn("part", F.col("part") * F.lit(1 << 16) + F.col("block")))
-    return first.union(_meet(again.join(bodies, "set"), "shingles", link).select("a", "b"))
+    again = tables.stored(again, "again")
+    close = (_meet(again.join(vectors.select("set", "vector"), "set"), "vector", near_points)
+             .select("home", "part", F.col("a").alias("set")))
+    return first.union(_meet(again.join(close, ["home", "part", "set"]).join(bodies, "set"), "shingles", link).select("a", "b"))
 
 
 def without_near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
