@@ -12,19 +12,15 @@ from wxrollup import schemas
 
 PARTITION = "obs_date"
 
-#: Tasks that can share the writing of one day.
-DAY_PARTS = 8
-
-
 def write_archive(responses: DataFrame, path: str) -> None:
     """Writes replies under ``path/obs_date=<day>/`` as Parquet, replacing those days.
 
-    Rows are dealt by day and one of ``DAY_PARTS`` parts of a day, so a day
-    has at most that many files, whatever order the replies arrive in, and a
-    very large day is written by several tasks. The input is read once.
+    Rows are dealt by day. Where adaptive execution is on, days with many
+    replies are split over as many tasks as their size asks for, and small
+    ones share a task, so files keep one size at any scale.
     """
     (responses.select(*[f.name for f in schemas.API_RESPONSES.fields])
-     .repartition(PARTITION, F.pmod(F.xxhash64("response_id"), F.lit(DAY_PARTS)))
+     .hint("rebalance", F.col(PARTITION))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(PARTITION).parquet(path))
 

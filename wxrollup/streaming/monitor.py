@@ -69,8 +69,13 @@ def fetch_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Runs the polling-session view over the reply table and returns its result."""
     base = out_dir or scratch.run_dir(spark, "fetch_sessions")
     # Each task merges its own fetches first, so a location polled all day sends sessions, not fetches.
-    spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
-    _run_complete(polling_sessions(reply_stream(spark, data_dir)), f"{base}/sessions", f"{base}/checkpoint")
+    merge = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+    before = spark.conf.get(merge, None)
+    spark.conf.set(merge, "true")
+    try:
+        _run_complete(polling_sessions(reply_stream(spark, data_dir)), f"{base}/sessions", f"{base}/checkpoint")
+    finally:
+        spark.conf.unset(merge) if before is None else spark.conf.set(merge, before)
     return spark.read.parquet(f"{base}/sessions")
 
 
