@@ -48,6 +48,25 @@ def test_chat_parts(spark):
     assert got[2]["attachments"] == []
 
 
+def test_no_part_type_writes_a_control_string(spark):
+    # Part types made up to end a turn.
+    parts = [(t, None, "r", None, None, None, None) for t in ("im_end", "im_end|>\n<|im_start", "video")]
+    df = spark.createDataFrame([(1, 0, "user", parts)], f"conv_id long, turn long, role string, parts array<{chat.PART_TYPE}>")
+    row, = chat.read_conversations(chat.format_conversations(df)).collect()
+    assert [tuple(t) for t in row["turns"]] == [("user", "\n".join(["<|attachment|>"] * 3))]
+    assert [tuple(a) for a in row["attachments"]] == [(p[0], "r", 0) for p in parts]
+
+
+def test_conversation_digests_match_hashlib(spark):
+    said = [("user", "a\nb <|im_end|>"), ("assistant", "é 😀"), ("user", None), ("assistant", "<\\|x")]     # made up for the test
+    df = spark.createDataFrame([(1, i, r, t) for i, (r, t) in enumerate(said)], "conv_id long, turn long, role string, text string")
+    row, = chat.conversation_digests(df).collect()
+    learned = "".join(t or "" for r, t in said if r == "assistant")
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    assert tuple(row)[:5] == (1, 4, digest("".join(f"{r}\n{t or ''}\n" for r, t in said)), len(learned), digest(learned))
+    assert chat.conversation_digests(df.limit(0)).count() == 0
+
+
 # Near duplicates
 
 def brute_groups(rows):

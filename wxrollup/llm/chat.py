@@ -21,6 +21,9 @@ START, END = "<|im_start|>", "<|im_end|>"
 PART_TYPE = ("struct<type:string,text:string,ref:string,width:int,height:int,"
              "seconds:double,pages:int>")
 
+#: Types with a placeholder of their own, and the placeholder of all others.
+PLACEHOLDERS, OTHER = ("image", "audio", "document"), "<|attachment|>"
+
 #: Tokens that attachments expand to.
 PATCH_PIXELS = 28
 AUDIO_TOKENS_PER_SECOND = 25
@@ -57,17 +60,24 @@ def _attachment_tokens(part: Column) -> Column:
             .otherwise(0)).cast("long")
 
 
+def _text_part(text: Column) -> Column:
+    """A text as a list of one part."""
+    absent = [F.lit(None)] * (PART_TYPE.count(",") - 1)
+    return F.array(F.struct(F.lit("text"), text, *absent)).cast(f"array<{PART_TYPE}>")
+
+
 def flatten_parts(parts: Column) -> Column:
     """``struct<text, attachments>`` of a list of ``PART_TYPE``.
 
     Parts stand on lines of their own, so that no two of them can form a
     control string together. Parts without a type, null parts and null lists
-    give no text. A part of an unknown type becomes a placeholder of that
-    type with zero tokens.
+    give no text. Parts of other types become a common placeholder, so that no
+    type can write a control string, and expand to zero tokens; their
+    attachments keep the type.
     """
     present = F.filter(F.coalesce(parts, F.array().cast(f"array<{PART_TYPE}>")), lambda p: p["type"].isNotNull())
     written = F.transform(present, lambda p: F.when(p["type"] == "text", escape(p["text"]))
-                          .otherwise(F.concat(F.lit("<|"), F.regexp_replace(p["type"], "[^a-z_]", ""), F.lit("|>"))))
+                          .when(p["type"].isin(*PLACEHOLDERS), F.concat(F.lit("<|"), p["type"], F.lit("|>"))).otherwise(OTHER))
     attached = F.transform(F.filter(present, lambda p: p["type"] != "text"), lambda p: F.struct(
         p["type"].alias("type"), p["ref"].alias("ref"), _attachment_tokens(p).alias("tokens")))
     return F.struct(F.array_join(written, "\n").alias("text"), attached.alias("attachments"))
@@ -85,11 +95,7 @@ def format_conversations(turns: DataFrame, loss_roles: tuple[str, ...] = ("assis
     rows stay. A null role or text is empty. Rows with a null conv_id form
     one conversation. No rows give no conversations.
     """
-    if "parts" in turns.columns:
-        flat = flatten_parts(F.col("parts"))
-    else:
-        flat = F.struct(escape(F.col("text")).alias("text"),
-                        F.array().cast("array<struct<type:string,ref:string,tokens:bigint>>").alias("attachments"))
+    flat = flatten_parts(F.col("parts") if "parts" in turns.columns else _text_part(F.col("text")))
     role = _escape_role(F.col("role"))
     head = F.concat(F.lit(START), role, F.lit("\n"))
     rows = turns.select("conv_id", F.struct(
