@@ -172,7 +172,8 @@ def extract(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> DataFrame
     """page_id, url, text and n_chars of every page (page_id, url, html).
 
     Null pages are empty and give an empty text. Pages without a host form a
-    group of their own. Repeated rows are extracted each.
+    group of their own. Repeated rows are extracted each. An empty table gives
+    an empty result.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1)), F.lit(""))
     rows = pages.select("page_id", "url", "html").withColumn("host", host)
