@@ -241,10 +241,9 @@ def test_repeated_lines_stay_once(spark):
     long, other = " ".join(words(1, 40)), " ".join(words(2, 30))
     near = long[:-1] + "z"
     rows = [(1, f"{long}\nshort line", "k"), (2, f"{other}\n {long.upper()} \nshort line", "k"), (3, near, "k"), (4, None, "k"), (5, "", "k"), (5, "", "k")]
-    got = {r["doc_id"]: r for r in lines.without_repeated_lines(spark.createDataFrame(rows, DOCUMENT + ", gone string")
-                                                               .withColumnRenamed("gone", "place")).collect()}
+    got = {r["doc_id"]: r for r in lines.without_repeated_lines(spark.createDataFrame(rows, DOCUMENT + ", gone string")).collect()}
     assert got[1]["text"] == f"{long}\nshort line" and got[2]["text"] == f"{other}\nshort line"
-    assert (got[3]["text"], got[3]["removed_lines"]) == ("", 1) and got[4]["text"] is None and got[5]["text"] == "" and got[1]["place"] == "k"
+    assert (got[3]["text"], got[3]["removed_lines"]) == ("", 1) and got[4]["text"] is None and got[5]["text"] == "" and got[1]["gone"] == "k"
 
 
 def test_nearly_equal_lines_match_brute_force(spark):
@@ -264,6 +263,34 @@ def test_nearly_equal_lines_match_brute_force(spark):
     assert len(later) > 90 and gone == later
 
 
+def test_near_copies_go_where_very_many_lines_are_alike(spark):
+    r, texts = random.Random(5), []
+    for _ in range(1000):                                   # made-up order numbers, each also with one character changed
+        number, k = "".join(r.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=16)), r.randrange(16)
+        texts += [f"order number {x} was shipped today from our north store" for x in (number, number[:k] + "#" + number[k + 1:])]
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCUMENT)
+    gone = {row["doc_id"] for row in lines.without_repeated_lines(docs).filter("removed_lines = 1").collect()}
+    assert len(gone) >= 900 and all(d % 2 for d in gone)
+
+
+def test_line_columns_with_names_used_inside(spark):
+    line = " ".join(words(6, 12))
+    rows = [(1, line, "a", 7, "b"), (2, line, "a", 7, "b")]
+    docs = spark.createDataFrame(rows, DOCUMENT + ", doc string, removed_lines long, `a.b` string")
+    got = lines.without_repeated_lines(docs)
+    assert got.columns == docs.columns
+    assert sorted(map(tuple, got.collect())) == [(1, line, "a", 0, "b"), (2, "", "a", 1, "b")]
+    assert lines.without_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_near_copies_without_spaces_and_very_long_lines_go(spark):
+    script = "本网站的所有内容均受版权保护未经许可不得转载或以任何方式使用"
+    long = " ".join(words(8, 20_000))
+    rows = [(1, f"{script}\n{long}"), (2, f"{script[:9]}各{script[10:]}\n{long[:5000]}zz{long[5003:]}")]
+    got = {r["doc_id"]: r["removed_lines"] for r in lines.without_repeated_lines(spark.createDataFrame(rows, DOCUMENT)).collect()}
+    assert got == {1: 0, 2: 2}
+
+
 def test_copies_of_lines_without_spaces_go(spark):
     script, row = "本网站的所有内容均受版权保护", "\t".join(words(3, 12))
     rows = [(1, f"{script}\n{row}\nok then"), (2, f"{script}\n{row[:-1]}z\nok then"), (3, f"a b c d e\n{script}"), (4, "a b c d e")]

@@ -65,13 +65,13 @@ def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     return span_hashes(data)(starts, ends), starts
 
 
-def chunks(texts: list) -> Iterator[list[bytes]]:
-    """Runs of texts of about CHUNK_BYTES together, as UTF-8."""
+def chunks(texts: list, most: int = CHUNK_BYTES) -> Iterator[list[bytes]]:
+    """Runs of texts of about ``most`` bytes together, as UTF-8."""
     rows, size = [], 0
     for text in texts:
         rows.append((text or "").encode("utf-8", "surrogatepass"))
         size += len(rows[-1])
-        if size >= CHUNK_BYTES:
+        if size >= most:
             yield rows
             rows, size = [], 0
     if rows:
