@@ -3,13 +3,14 @@ import os
 import tempfile
 import uuid
 
+import pytest
 
-from builders import UTC, body, reply, responses
+from builders import UTC, body, locations, reply, responses
 from wxrollup import schemas
 from wxrollup.operators.documents import daily_summary
 from wxrollup.streaming.archive import current_daily, dedup_replies, upsert_daily
 from wxrollup.streaming.history import incremental_load
-from wxrollup.streaming.monitor import health_windows, polling_sessions, _run_complete
+from wxrollup.streaming.monitor import fetch_health_windows, health_windows, polling_sessions, _run_complete
 from wxrollup.streaming.sources import landed_stream, reply_stream
 
 DAY = dt.date(2024, 1, 1)
@@ -145,3 +146,15 @@ def test_incremental_load_from_json_files_on_disk(spark):
     land("2024-01-02", "[19.0]")
     assert run() == [("01-01-2024", "21.5°C"), ("02-01-2024", "19.0°C")]
     assert run() == [("01-01-2024", "21.5°C"), ("02-01-2024", "19.0°C")]
+
+
+@pytest.mark.parametrize("query, rows", [
+    (fetch_health_windows, 4),
+])
+def test_table_of_part_files_is_streamed_whole(spark, query, rows):
+    data_dir = folder()
+    replies = [reply(i, 1, DAY, "", status=500, fetched_at=at(2 * i)) for i in range(3)]
+    replies.append(reply(3, 1, DAY, body([1.0], [0.0]), fetched_at=at(9)))
+    responses(spark, replies).repartition(2).write.parquet(f"{data_dir}/api_responses.parquet")
+    locations(spark, [(1, "A", 0.0, 0.0, "UTC")]).write.parquet(f"{data_dir}/locations.parquet")
+    assert query(spark, data_dir).count() == rows

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wxrollup.operators.validate import BAD_STATUS, classify
 from wxrollup.plans.sql import CLASSIFIED_REPLIES_CTE
 from wxrollup.sources import scratch
-from wxrollup.streaming.sources import reply_stream
+from wxrollup.streaming.sources import reply_stream, reply_table_stream
 
 WINDOW = "1 hour"
 SESSION_GAP = "30 minutes"
@@ -51,7 +51,7 @@ def health_windows(replies: DataFrame) -> DataFrame:
 def fetch_health_windows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Runs the hourly fetch-health monitor over the reply table and returns its result."""
     base = out_dir or scratch.run_dir(spark, "fetch_health")
-    _run_complete(health_windows(reply_stream(spark, data_dir)), f"{base}/windows", f"{base}/checkpoint")
+    _run_complete(health_windows(reply_table_stream(spark, data_dir)), f"{base}/windows", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/windows")
 
 

@@ -26,6 +26,12 @@ def reply_stream(spark: SparkSession, folder: str, file_glob: str = "api_respons
     return table_stream(spark, folder, file_glob, schemas.API_RESPONSES, max_files_per_trigger)
 
 
+def reply_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``api_responses`` table of ``data_dir`` as a stream, whether it is one file or a folder of part files."""
+    return (spark.readStream.schema(schemas.API_RESPONSES).option("recursiveFileLookup", "true")
+            .parquet(f"{data_dir}/api_responses*.parquet"))
+
+
 def landed_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Landing records (path, content, landed_at) as a stream."""
