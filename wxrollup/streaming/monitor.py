@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wxrollup.operators.validate import BAD_STATUS, classify
 from wxrollup.plans.sql import CLASSIFIED_REPLIES_CTE
 from wxrollup.sources import scratch
-from wxrollup.streaming.sources import reply_stream, reply_table_stream
+from wxrollup.streaming.sources import reply_table_stream
 
 WINDOW = "1 hour"
 SESSION_GAP = "30 minutes"
@@ -73,7 +73,7 @@ def fetch_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     before = spark.conf.get(merge, None)
     spark.conf.set(merge, "true")
     try:
-        _run_complete(polling_sessions(reply_stream(spark, data_dir)), f"{base}/sessions", f"{base}/checkpoint")
+        _run_complete(polling_sessions(reply_table_stream(spark, data_dir)), f"{base}/sessions", f"{base}/checkpoint")
     finally:
         spark.conf.unset(merge) if before is None else spark.conf.set(merge, before)
     return spark.read.parquet(f"{base}/sessions")
