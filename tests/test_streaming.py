@@ -11,6 +11,7 @@ from wxrollup.operators.documents import daily_summary
 from wxrollup.streaming.archive import current_daily, dedup_replies, upsert_daily
 from wxrollup.streaming.history import incremental_load
 from wxrollup.streaming.monitor import fetch_health_windows, fetch_sessions, health_windows, polling_sessions, _run_complete
+from wxrollup.streaming.outages import outage_alerts
 from wxrollup.streaming.sources import landed_stream, reply_stream
 
 DAY = dt.date(2024, 1, 1)
@@ -151,6 +152,7 @@ def test_incremental_load_from_json_files_on_disk(spark):
 @pytest.mark.parametrize("query, rows", [
     (fetch_health_windows, 4),
     (fetch_sessions, 4),
+    (outage_alerts, 1),
 ])
 def test_table_of_part_files_is_streamed_whole(spark, query, rows):
     data_dir = folder()

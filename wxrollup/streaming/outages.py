@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wxrollup.operators.validate import classify
 from wxrollup.plans.sql import CLASSIFIED_REPLIES_CTE
 from wxrollup.sources import scratch
-from wxrollup.streaming.sources import reply_stream
+from wxrollup.streaming.sources import reply_table_stream
 
 #: Failures in a row that make an outage: one try and two retries.
 MIN_FAILURES = 3
@@ -70,7 +70,7 @@ def current_outages(spark: SparkSession, recorded: str, min_failures: int = MIN_
 def outage_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None, min_failures: int = MIN_FAILURES) -> DataFrame:
     """Streams the reply table into the outcome log and returns one alert for each outage."""
     base = out_dir or scratch.run_dir(spark, "outages")
-    record_outcomes(reply_stream(spark, data_dir), f"{base}/outcomes", f"{base}/checkpoint")
+    record_outcomes(reply_table_stream(spark, data_dir), f"{base}/outcomes", f"{base}/checkpoint")
     return current_outages(spark, f"{base}/outcomes", min_failures)
 
 
