@@ -8,7 +8,7 @@ import pytest
 from builders import UTC, body, locations, reply, responses
 from wxrollup import schemas
 from wxrollup.operators.documents import daily_summary
-from wxrollup.streaming.archive import current_daily, dedup_replies, upsert_daily
+from wxrollup.streaming.archive import archive_dedup_stream, current_daily, dedup_replies, report_upsert_stream, upsert_daily
 from wxrollup.streaming.history import incremental_load
 from wxrollup.streaming.monitor import fetch_health_windows, fetch_sessions, health_windows, polling_sessions, _run_complete
 from wxrollup.streaming.outages import outage_alerts
@@ -153,6 +153,8 @@ def test_incremental_load_from_json_files_on_disk(spark):
     (fetch_health_windows, 4),
     (fetch_sessions, 4),
     (outage_alerts, 1),
+    (report_upsert_stream, 1),
+    (archive_dedup_stream, 4),
 ])
 def test_table_of_part_files_is_streamed_whole(spark, query, rows):
     data_dir = folder()

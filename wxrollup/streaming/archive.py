@@ -10,7 +10,7 @@ from wxrollup.operators.validate import classify
 from wxrollup.plans.daily import DAILY_SUMMARY_SQL
 from wxrollup.schemas import METRICS
 from wxrollup.sources import scratch, tables
-from wxrollup.streaming.sources import reply_stream
+from wxrollup.streaming.sources import reply_table_stream
 
 _REPLY_COLUMNS = [f.name for f in schemas.API_RESPONSES.fields]
 
@@ -30,7 +30,7 @@ def dedup_replies(replies: DataFrame, out: str, checkpoint: str) -> None:
 def archive_dedup_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Streams the reply table through the de-duplicator and returns what it passed on."""
     base = out_dir or scratch.run_dir(spark, "archive_dedup")
-    dedup_replies(reply_stream(spark, data_dir), f"{base}/replies", f"{base}/checkpoint")
+    dedup_replies(reply_table_stream(spark, data_dir), f"{base}/replies", f"{base}/checkpoint")
     return spark.read.schema(schemas.API_RESPONSES).parquet(f"{base}/replies")
 
 
@@ -69,7 +69,7 @@ def current_daily(spark: SparkSession, changes: str, locations: DataFrame) -> Da
 def report_upsert_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Streams the reply table into the keyed daily summary and returns the table."""
     base = out_dir or scratch.run_dir(spark, "report_upsert")
-    upsert_daily(reply_stream(spark, data_dir), f"{base}/changes", f"{base}/checkpoint")
+    upsert_daily(reply_table_stream(spark, data_dir), f"{base}/changes", f"{base}/checkpoint")
     return current_daily(spark, f"{base}/changes", tables.locations(spark, data_dir))
 
 
