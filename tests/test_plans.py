@@ -43,6 +43,10 @@ def test_gap_fill_window_reuses_the_choice_partitioning(spark, sf001):
     assert hash_exchanges(p) == 1
 
 
+def test_gap_fill_gathers_no_readings(spark, sf001):
+    assert "Window" not in plan(quality.hourly_gap_fill(spark, sf001))
+
+
 def test_daily_windows_partition_by_location(spark, sf001):
     p = plan(climate.rolling_7day_mean(spark, sf001))
     assert "Window" in p and "SinglePartition" not in p

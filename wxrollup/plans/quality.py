@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxrollup.functions.numeric import from_micros, micros, ratio_rounded
@@ -253,23 +253,27 @@ FROM readings WHERE precipitation < {PRECIPITATION_RANGE[0]} OR precipitation >
 def hourly_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interior null temperatures filled by straight-line interpolation, rounded to 1 place.
 
-    The chosen documents come out of the choice partitioned by
-    location-day, so the window over each document's positions adds no
-    shuffle; each window holds one document's readings.
+    Each document's array is cut into stretches, from one known value to
+    before the next, and then into positions. A position so comes with the
+    values on both sides, and readings are never sorted or gathered.
     """
-    r = readings(chosen_documents(tables.responses(spark, data_dir)))
-    t = F.col("temperature_2m")
-    known = F.when(t.isNotNull(), F.struct(F.col("pos").alias("i"), micros(t).alias("v")))
-    w = Window.partitionBy(*DAY_KEYS).orderBy("pos")
-    prev = F.last(known, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    nxt = F.first(known, ignorenulls=True).over(w.rowsBetween(1, Window.unboundedFollowing))
-    r = r.select(*DAY_KEYS, "pos", t, prev.alias("a"), nxt.alias("b"))
-    gap = t.isNull() & F.col("a").isNotNull() & F.col("b").isNotNull()
+    known = F.filter(F.transform("temperature_2m", lambda t, i: F.struct(i.alias("i"), t.alias("t"))), lambda k: k["t"].isNotNull())
+    d = chosen_documents(tables.responses(spark, data_dir)).select(
+        *DAY_KEYS, F.greatest(F.size("temperature_2m"), F.size("precipitation")).alias("n"), known.alias("known"))
+    none = F.array(F.lit(None).cast("struct<i:int,t:double>"))
+    ends = F.arrays_zip(F.concat(none, "known").alias("a"), F.concat("known", none).alias("b"))
+    s = d.select(*DAY_KEYS, "n", F.explode(ends).alias("s")).select(
+        *DAY_KEYS, "n", "s.a", "s.b", F.coalesce("s.a.i", F.lit(0)).alias("first"), (F.coalesce("s.b.i", "n") - 1).alias("last"))
+    positions = F.when(F.col("last") >= F.col("first"), F.sequence("first", "last"))
+    # A document without any position still gives a row.
+    r = (s.where((F.col("last") >= F.col("first")) | (F.col("n") == 0))
+         .select(*DAY_KEYS, "a", "b", F.explode_outer(positions).alias("pos")))
+    own = F.col("pos") == F.col("a.i")
+    gap = F.col("a").isNotNull() & F.col("b").isNotNull() & ~own
     span = (F.col("b.i") - F.col("a.i")).cast("long")
-    num = F.col("a.v") * span + (F.col("b.v") - F.col("a.v")) * (F.col("pos") - F.col("a.i")).cast("long")
-    filled = ratio_rounded(num, span, places=1)
-    return r.select(*DAY_KEYS, "pos", F.when(gap, filled).otherwise(t).alias("temperature_2m"),
-                    gap.alias("filled"))
+    va, vb = micros(F.col("a.t")), micros(F.col("b.t"))
+    filled = ratio_rounded(va * span + (vb - va) * (F.col("pos") - F.col("a.i")).cast("long"), span, places=1)
+    return r.select(*DAY_KEYS, "pos", F.when(gap, filled).when(own, F.col("a.t")).alias("temperature_2m"), gap.alias("filled"))
 
 
 HOURLY_GAP_FILL_SQL = "WITH " + CHOSEN_DOCUMENTS_CTE + f""",
