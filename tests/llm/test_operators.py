@@ -273,6 +273,37 @@ def test_near_copies_go_where_very_many_lines_are_alike(spark):
     assert len(gone) >= 900 and all(d % 2 for d in gone)
 
 
+def test_every_near_copy_goes_where_unlike_lines_share_all_other_pieces(spark):
+    r, texts = random.Random(7), []
+    for _ in range(400):                                    # made-up keys around a shared middle, each also with four characters changed
+        key = r.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=24)
+        copy = ["#" if k % 6 == 2 else c for k, c in enumerate(key)]
+        texts += ["".join(x[:12]) + " was shipped today from our north store " + "".join(x[12:]) for x in (key, copy)]
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCUMENT)
+    gone = {row["doc_id"] for row in lines.without_repeated_lines(docs).filter("removed_lines = 1").collect()}
+    assert gone == set(range(1, 800, 2))
+
+
+def test_large_groups_of_alike_lines_are_linked(spark):
+    r, base = random.Random(9), words(11, 30)
+    texts = [" ".join([*base[:k], "".join(r.choices("klmnop", k=4)), *base[k + 1:]]) for k in (r.randrange(30) for _ in range(600))]
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCUMENT)
+    gone = {row["doc_id"] for row in lines.without_repeated_lines(docs).filter("removed_lines = 1").collect()}
+    assert gone == set(range(1, 600))
+
+
+def test_alike_agrees_with_the_edit_distance(spark):
+    r, pairs = random.Random(4), []
+    for _ in range(300):
+        a = "".join(r.choices("abcé ", k=r.randint(1, 70)))
+        b = list(a)
+        for k in r.choices(range(len(a)), k=r.randint(0, 9)):
+            b[k] = r.choice(["", "x", "ab"])
+        pairs.append((a, "".join(b)))
+    want = spark.createDataFrame(pairs, "a string, b string").selectExpr("levenshtein(a, b) <= floor(greatest(length(a), length(b)) * 0.1) AS w")
+    assert [lines.alike(a, b) for a, b in pairs] == [row["w"] for row in want.collect()]
+
+
 def test_line_columns_with_names_used_inside(spark):
     line = " ".join(words(6, 12))
     rows = [(1, line, "a", 7, "b"), (2, line, "a", 7, "b")]
