@@ -211,6 +211,21 @@ def test_packing_places_every_piece_once(spark):
     assert max(ends.values()) <= 256 and len(ends) <= -(-sum(ends.values()) // 256) + 2
 
 
+def test_a_district_is_packed_by_one_worker_and_placed_on_its_own(spark):
+    pieces = spark.createDataFrame([(i, i, 0, 0, 10 + i % 50, 0) for i in range(200)],
+                                   "row long, doc_id long, piece int, start long, length long, ids_crc32 long")
+    placed = packing._pack_districts(pieces, 4, 0, 100)
+    # Each of these nodes has a Python process of its own in every running task: one searches, one places.
+    assert placed._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 2
+    found: dict = {}
+    for r in placed.collect():
+        found.setdefault(r["sequence_id"], []).append((r["offset"], r["length"], r["fill"]))
+    assert sum(map(len, found.values())) == 200
+    for rows in found.values():
+        ends = [a + n for a, n, _ in sorted(rows)]
+        assert [a for a, _, _ in sorted(rows)] == [0, *ends[:-1]] and {fill for _, _, fill in rows} == {ends[-1]} and ends[-1] <= 100
+
+
 # Fingerprints and lines
 
 def test_fingerprints(spark):
