@@ -99,6 +99,20 @@ def test_near_duplicates_match_brute_force(spark, monkeypatch, meeting):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == brute_groups(rows)
 
 
+def test_shingles_of_alike_texts_travel_once(spark, monkeypatch):
+    base = words(1, 300)
+    texts = [" ".join([*base[:k], "other", *base[k + 1:]]) for k in range(5, 295, 10)]
+    sent, meet = [], jaccard._meet
+
+    def counted(rows, column, work):
+        sent.append(rows.count() if column == "shingles" else 0)
+        return meet(rows, column, work)
+
+    monkeypatch.setattr(jaccard, "_meet", counted)
+    got = jaccard.near_duplicates(spark.createDataFrame(list(enumerate(texts)), DOCUMENT)).collect()
+    assert {r["component_id"] for r in got} == {0} and sum(sent) == len(texts)
+
+
 def test_near_duplicate_filter_keeps_one_row_of_each_group(spark):
     text = " ".join(words(9, 40))
     rows = [(1, text, "x"), (1, text, "x"), (2, text + " more", "y"), (None, text, "z"), (5, "", "e"), (6, None, "n"), (7, "other words", "o")]

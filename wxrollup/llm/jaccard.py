@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wxrollup.llm import tables
@@ -293,6 +293,36 @@ def _bodies(texts: DataFrame, sets: DataFrame) -> DataFrame:
             .groupBy("set").agg(F.first("shingles").alias("shingles")))
 
 
+def _of_like_size(members: DataFrame, vectors: DataFrame) -> DataFrame:
+    """home, set and n of the ``members`` that meet a set of a size that allows a link; the others have no partner there."""
+    by_size = Window.partitionBy("home").orderBy("n")
+    smaller, larger = F.lag("n").over(by_size), F.lead("n").over(by_size)
+    fits = (100 * smaller >= PERCENT * F.col("n")) | (100 * F.col("n") >= PERCENT * larger)
+    return members.join(vectors.select("set", "n"), "set").withColumn("fits", fits).filter("fits").select("home", "set", "n")
+
+
+def _links_near(near: DataFrame, vectors: DataFrame, bodies: DataFrame) -> DataFrame:
+    """Links that connect all linked sets among those of each home and part in ``near``.
+
+    Alike sets share many homes. Each set first goes to one of them, which
+    settles all pairs there. Then sets go only to homes where they have a
+    possible partner that they did not meet and are not connected with.
+    """
+    lowest = tables.stored(near.groupBy("set").agg(F.min(F.struct("home", "part")).alias("at")), "first-homes")
+    first = tables.stored(_meet(lowest.select("at.*", "set", F.col("set").alias("label")).join(bodies, "set"), "shingles", link)
+                          .select("a", "b"), "first-links")
+    labelled = (near.drop("label").join(components(first).withColumnRenamed("node", "set"), "set", "left")
+                .join(lowest.select("set", F.xxhash64("at").alias("met")), "set")
+                .select("home", "part", "set", "met", F.coalesce("component", "set").alias("label")))
+    apart = (labelled.groupBy("home", "part").agg(*(f(c).alias(f"{f.__name__}_{c}") for f in (F.min, F.max) for c in ("met", "label")))
+             .filter("min_met != max_met AND min_label != max_label").select("home", "part"))
+    rest = tables.stored(labelled.join(apart, ["home", "part"], "left_semi"), "apart")
+    unmet = rest.select("home", "part", "set", F.col("met").alias("label")).join(vectors.select("set", "vector"), "set")
+    some = _meet(unmet, "vector", near_points).select("home", "part", F.col("a").alias("set"))
+    rest = tables.stored(rest.join(some, ["home", "part", "set"], "left_semi").drop("met"), "unsettled")
+    return first.union(_meet(rest.join(bodies, "set"), "shingles", link).select("a", "b"))
+
+
 def _all_links(members: DataFrame, vectors: DataFrame, texts: DataFrame) -> DataFrame:
     """Links that connect all linked sets meeting at any home.
 
@@ -300,20 +330,21 @@ def _all_links(members: DataFrame, vectors: DataFrame, texts: DataFrame) -> Data
     its parts can't settle is settled afterwards: the sets outside the home's
     largest group meet every part again.
     """
-    sizes = (members.join(vectors.select("set", "n"), "set").groupBy("home").agg(
+    members = tables.stored(_of_like_size(members, vectors), "members")
+    sizes = (members.groupBy("home").agg(
         F.sum("n").alias("total"), F.max("n").alias("longest"), F.count("*").alias("sets"))
              .select("home", F.ceil(F.greatest(F.col("total") / F.greatest(F.lit(MEETING_SHINGLES), 8 * F.col("longest")),
                                                F.col("sets") / MEETING_SETS)).cast("int").alias("parts")))
     part = F.pmod(F.xxhash64("set"), F.col("parts")).cast("int")
     # The home itself goes to every part and so connects them.
     parts = F.when(F.col("set") == F.col("home"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array(part))
-    placed = members.join(sizes, "home").withColumn("part", F.explode(parts)).withColumn("label", F.col("set"))
+    placed = members.drop("n").join(sizes, "home").withColumn("part", F.explode(parts)).withColumn("label", F.col("set"))
     # Count vectors go first; only sets with a possible partner follow.
     near = tables.stored(_meet(placed.join(vectors.select("set", "vector"), "set"), "vector", near_points)
                          .select("home", "part", F.col("a").alias("set"), F.col("a").alias("label")), "near-points")
     split = placed.filter("parts > 1")
     bodies = tables.stored(_bodies(texts, near.select("set").union(split.select("set"))), "bodies")
-    first = tables.stored(_meet(near.join(bodies, "set"), "shingles", link).select("a", "b"), "near-links")
+    first = tables.stored(_links_near(near, vectors, bodies), "near-links")
     large = tables.stored(split.select("home", "set", "parts").distinct(), "large-homes")
     if not large.limit(1).count():
         return first
