@@ -113,6 +113,26 @@ def test_shingles_of_alike_texts_travel_once(spark, monkeypatch):
     assert {r["component_id"] for r in got} == {0} and sum(sent) == len(texts)
 
 
+def test_long_texts_meet_only_when_they_may_be_alike(spark, monkeypatch):
+    def text(seed, n):
+        return [f"w{seed}x{k}" for k in range(n)]
+
+    quoted = text(0, 900)
+    rows = [(i, " ".join(quoted + text(i, 8000))) for i in range(1, 5)]
+    rows += [(10, " ".join(text(10, 9000))), (11, " ".join([*text(10, 8999), "other"]))]
+    rows += [(20, " ".join(text(20, 2040))), (21, " ".join(text(20, 2100))), (22, " ".join(text(20, 2900)))]
+    sent, meet = set(), jaccard._meet
+
+    def noted(rows, column, work):
+        sent.update(r["set"] for r in rows.select("set").collect() if column == "shingles")
+        return meet(rows, column, work)
+
+    monkeypatch.setattr(jaccard, "_meet", noted)
+    got = jaccard.near_duplicates(spark.createDataFrame(rows, DOCUMENT)).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == brute_groups(rows)
+    assert not sent & {r["set_id"] for r in got if r["doc_id"] < 10}
+
+
 def test_near_duplicate_filter_keeps_one_row_of_each_group(spark):
     text = " ".join(words(9, 40))
     rows = [(1, text, "x"), (1, text, "x"), (2, text + " more", "y"), (None, text, "z"), (5, "", "e"), (6, None, "n"), (7, "other words", "o")]

op2_jaccard_join: compare long texts by finer count vectors

Symptom: Shuffled data of the near-duplicate join grew faster than the documents; long texts that are not alike were sent in full to every place where they share a rare shingle.
Evidence: With 5 times the documents the shuffle grew from 252 to 1852 MB (power 1.24), 616 MB of it in one stage that sent 2394 sets 5 times each. Over 256 groups, sets of more than about 5000 shingles look alike whatever they hold.
Fix: The number of groups in a count vector grows with the set, and possible partners are checked again over the most groups they share. The bound stays a necessary condition, so the groups of documents are the same.
Effect: at 0.6 GB of input CPU 1014 -> 1070 s, shuffle 3.48 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 3.30 GB, longest task 12 -> 24 s, peak JVM execution memory of a task 407 -> 407 MB; at 6 GB of input CPU 9324 -> 7894 s, shuffle 86.85 -> 38.85 GB, spill 0.00 -> 0.00 GB, read 44.99 -> 44.76 GB, longest task 62 -> 42 s, peak JVM execution memory of a task 614 -> 614 MB; with hot keys, at 0.6 GB of input CPU 650 -> 826 s, shuffle 0.47 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 20 -> 26 s, peak JVM execution memory of a task 409 -> 409 MB.

@@ -5,7 +5,8 @@ shingles in any common order, so each set is routed by those (rare shingles
 first). Where sets meet, an R-tree over count vectors finds the partners of
 each: shingles are hashed into groups, a set is the point of its group
 counts, and the coordinate minima of two points, summed, bound the overlap of
-their sets. Pairs that survive the bound are verified on the sets themselves.
+their sets. Large sets fill all groups alike, so their bound is taken again over
+more groups. Pairs that survive the bound are verified on the sets themselves.
 
 Only connections matter to the result, so pairs that are already connected
 are not verified again, and equal sets take part once.
@@ -35,6 +36,9 @@ GROUPS = 256
 LEAF = 16
 MEETING_SHINGLES, MEETING_SETS = 1 << 20, 1 << 16
 
+#: Sets with more shingles a group than this get vectors of more groups.
+GROUP_SHINGLES = 8
+
 #: Points that are compared with one at a time.
 _POINTS_AT_ONCE = 1 << 12
 
@@ -126,9 +130,22 @@ class CountTree:
         return self.order[np.concatenate(found)]
 
 
-def count_vector(shingles: np.ndarray) -> np.ndarray:
+def count_vector(shingles: np.ndarray, groups: int = GROUPS) -> np.ndarray:
     """How many shingles fall into each group."""
-    return np.bincount((shingles >> np.uint64(40)).astype(np.int64) % GROUPS, minlength=GROUPS)
+    return np.bincount((shingles >> np.uint64(40)).astype(np.int64) % groups, minlength=groups)
+
+
+def fine_vector(shingles: np.ndarray) -> np.ndarray:
+    """A count vector over GROUPS, doubled until a group has at most GROUP_SHINGLES on average."""
+    groups = GROUPS
+    while len(shingles) > groups * GROUP_SHINGLES:
+        groups *= 2
+    return count_vector(shingles, groups)
+
+
+def folded(vector: np.ndarray, groups: int) -> np.ndarray:
+    """The count vector of the same set over fewer groups."""
+    return vector if len(vector) == groups else np.minimum(vector.reshape(-1, groups).sum(0), 0xFFFF).astype(np.uint16)
 
 
 def pack_vector(vector: np.ndarray) -> np.ndarray:
@@ -156,18 +173,29 @@ def link(ids: list[int], sets: list[np.ndarray], labels: list[int], percent: int
     return out
 
 
+def _close(vector: np.ndarray, others: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:
+    """Which of ``others`` leave room for a link with ``vector``, over the most groups that all of them have."""
+    groups = min(len(vector), *map(len, others))
+    own, near = folded(vector, groups), np.array([folded(v, groups) for v in others])
+    return (100 + percent) * np.minimum(near, own).sum(1) >= percent * (int(own.sum()) + near.sum(1))
+
+
 def near_points(ids: list[int], vectors: list[np.ndarray], labels: list[int]) -> list[tuple[int, int]]:
     """Those of ``ids`` whose count vectors leave room for a link with one of another label, paired with themselves.
 
     Such a pair has at most one end in the largest group of equal labels, so only the others look for partners.
     """
-    points, tree = np.array([v.view(np.uint16) for v in vectors]), None
+    vectors = [v.view(np.uint16) for v in vectors]
+    points, tree = np.array([folded(v, GROUPS) for v in vectors]), None
     _, groups, sizes = np.unique(np.array(labels), return_inverse=True, return_counts=True)
     near = np.zeros(len(ids), dtype=bool)
     for i in np.flatnonzero(groups != sizes.argmax()).tolist():
         tree = tree or CountTree(points)
         found = tree.partners(points[i])
         found = found[groups[found] != groups[i]]
+        found = found[~near[found]] if near[i] else found
+        if len(vectors[i]) > GROUPS and len(found):
+            found = found[_close(vectors[i], [vectors[j] for j in found.tolist()])]
         near[found] = True
         near[i] |= len(found) > 0
     return [(ids[i], ids[i]) for i in np.flatnonzero(near).tolist()]
@@ -236,7 +264,7 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     def points(batches):
         seen = set()
         for ids, found, own, hit in _selected(batches, "doc_id", wanted.value):
-            send = [pack_vector(count_vector(s)) if h and len(s) and (k not in seen and not seen.add(k)) else None
+            send = [pack_vector(fine_vector(s)) if h and len(s) and (k not in seen and not seen.add(k)) else None
                     for s, h, k in zip(found, hit, own.tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays([ids, pa.array(own), pa.array([len(s) for s in found], pa.int64()),
                                               pa.array(send, pa.list_(pa.int64()))], ["doc_id", "set", "n", "vector"])
