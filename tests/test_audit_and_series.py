@@ -14,7 +14,7 @@ from builders import UTC, body, locations, reply, responses
 from test_streaming import arrive
 from wxrollup import schemas
 from wxrollup.plans.audit import compare_neighbours, growth
-from wxrollup.plans.series import merged_series, storms
+from wxrollup.plans.series import dated_values, merged_series, storms
 from wxrollup.sources.history import correct_history
 from wxrollup.streaming.outages import current_outages, record_outcomes
 from wxrollup.streaming.sources import reply_stream
@@ -33,6 +33,34 @@ def test_each_measure_takes_its_own_newest_value(spark):
     assert got == {0: (1.0, 0.5), 1: (9.0, 0.2), 2: (6.0, 0.0)}
 
 
+def test_merged_series_match_plain_python_on_odd_replies(spark):
+    r, rows, newest = random.Random(7), [], {}
+    for i in range(150):
+        start, place = r.randrange(3), r.choice([1, 2, None])
+        hours = [f"2024-01-01T{start + h:02d}:00" for h in range(r.choice([2, 3]))] + r.choice([[], ["2024-01-01T03:00"], ["soon"]])
+        t, p = ([r.choice([None, 0.0, float(r.randrange(9))]) for _ in range(r.randint(0, 4))] for _ in range(2))
+        ids = r.randrange(40)                       # some ids come again, with another body
+        rows.append(reply(ids, place, DAY, body(t, p, hours), fetched_at=dt.datetime(2024, 1, 2, ids % 9, tzinfo=UTC)))
+        for pos, hour in enumerate(hours):
+            if hour != "soon":
+                for k, series in enumerate((t, p)):
+                    held = newest.setdefault((place, int(hour[11:13])), [(), ()])
+                    if pos < len(series) and series[pos] is not None:
+                        held[k] = max(held[k], (ids % 9, ids, pos, series[pos]))
+    rows += [reply(99, 3, DAY, body([], [], [])), reply(98, 3, DAY, None), rows[0]]
+    got = {(x.location_id, x.local_time.hour): (x.temperature_2m, x.precipitation) for x in merged_series(responses(spark, rows)).collect()}
+    assert got == {k: tuple(v[-1] if v else None for v in held) for k, held in newest.items()}
+
+
+def test_hours_of_replaced_replies_are_not_listed(spark):
+    hours = ["2024-01-01T00:00", "2024-01-01T01:00"]
+    at = lambda minute: dt.datetime(2024, 1, 2, 0, minute, tzinfo=UTC)
+    rows = [reply(i, 1, DAY, body([1.0, 2.0], [0.0, float(i)], hours), fetched_at=at(i)) for i in range(20)]
+    rows.append(reply(30, 1, DAY, body([1.0, None], [0.0, 9.0], hours), fetched_at=at(30)))
+    listed = dated_values(responses(spark, rows), ["fetched_at", "response_id"]).select("response_id", "pos").collect()
+    assert sorted(map(tuple, listed)) == [(19, 0), (19, 1), (30, 0), (30, 1)]
+
+
 def test_storms_cross_midnight_and_end_after_a_gap(spark):
     wet = {20: 0.2, 23: 1.5, 26: 1.5, 32: 0.1, 39: 2.0, 40: 0.0, 41: None}
     start = dt.datetime(2024, 1, 1)
